@@ -164,7 +164,7 @@ def traffic_report_lines(spark: SparkSession, tables_dir: str, day: str = DEFAUL
     totals = traffic_by_ip(spark, tables_dir, day)
     path = run_dir(spark, "traffic-report")
     text_sink.write_lines(totals.select(text_sink.report_line("{}: {}", "ip", "sum")), path)
-    return spark.read.text(path)
+    return text_sink.read_lines(spark, path)
 
 
 # --- parsing and cleaning -----------------------------------------------------------------
@@ -207,7 +207,7 @@ def log_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``ip,date,url,bytes`` lines (11+ tokens) as a text folder; return the lines read back."""
     path = run_dir(spark, "log-clean")
     text_sink.write_lines(logs.clean_log_lines(access_lines(spark, tables_dir)), path)
-    return spark.read.text(path)
+    return text_sink.read_lines(spark, path)
 
 
 def log_clean_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:

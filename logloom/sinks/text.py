@@ -69,3 +69,9 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | str)
         .schema(schema)
         .csv(path)
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read back a folder written by :func:`write_lines`: only ``\\n`` ends a line, so a
+    carriage return inside a value survives the round trip."""
+    return spark.read.option("lineSep", "\n").text(path)

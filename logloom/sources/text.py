@@ -46,8 +46,9 @@ def read_text_lines(spark: SparkSession, path: str | list[str], with_file: bool
     """One row per line of the text files under ``path``: column ``value``, plus ``file`` if asked.
 
     Lines are returned unchanged: no trimming, case change or normalisation; empty lines stay.
+    Only ``\n`` ends a line, so a carriage return before it stays part of the line.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     df = reader.text(path) if isinstance(path, str) else reader.text(*path)
     if with_file:
         df = df.select(F.col("_metadata.file_path").alias("file"), "value")
@@ -57,5 +58,5 @@ def read_text_lines(spark: SparkSession, path: str | list[str], with_file: bool
 def read_day_folder(spark: SparkSession, root: str, day: str | dt.date) -> DataFrame:
     """Lines of the files in ``<root>/yyyy/MM/dd/`` as ``file, line`` rows."""
     path = f"{root.rstrip('/')}/{day_folder(day)}"
-    df = spark.read.text(path)
+    df = spark.read.option("lineSep", "\n").text(path)
     return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
