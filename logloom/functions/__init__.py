@@ -5,7 +5,7 @@ inside whole-stage code generation; nothing evaluates in Python.
 """
 
 from logloom.functions.numbers import java_trim, whole_int, whole_long, is_whole_number
-from logloom.functions.stamps import stamp_parts, stamp_date_text, stamp_epoch_millis, stamp_local_time
+from logloom.functions.stamps import normalized_stamp, stamp_date_text, stamp_epoch_millis, stamp_time
 from logloom.functions.tokens import space_tokens, token
 
 __all__ = [
@@ -13,10 +13,10 @@ __all__ = [
     "whole_int",
     "whole_long",
     "is_whole_number",
-    "stamp_parts",
+    "normalized_stamp",
     "stamp_date_text",
     "stamp_epoch_millis",
-    "stamp_local_time",
+    "stamp_time",
     "space_tokens",
     "token",
 ]

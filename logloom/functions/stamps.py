@@ -7,9 +7,11 @@ and an English month abbreviation (``Sept`` also means September), in any letter
 fields must name a real calendar time: no 31 September, no hour 24, no second 60. Anything else
 is unreadable, which the callers turn into ``""`` (date) or ``0`` (epoch milliseconds).
 
-The parse is one regular-expression match, one split and a timestamp constructor, all built-in
-expressions. The local wall-clock time is kept as TIMESTAMP_NTZ so that the session time zone
-never moves a day boundary.
+Each result is one chain of built-in expressions evaluated once per row: a regular-expression
+extract that checks the shape and drops the bracket, upper-casing, and Spark's strict datetime
+parser (``d/MMM/yyyy:H:m:s``), which rejects impossible dates and times. The epoch is parsed
+with the zone name appended, so it never depends on the session time zone; the date is parsed
+and formatted in the same zone, so it is the date as written.
 """
 
 from __future__ import annotations
@@ -17,69 +19,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STAMP_PATTERN = r"^\[?[0-9]{1,2}/[A-Za-z]{3,4}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+# The whole stamp, with one optional leading bracket outside the captured group.
+STAMP_PATTERN = r"^\[?([0-9]{1,2}/[A-Za-z]{3,4}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})\z"
+STAMP_FORMAT = "d/MMM/yyyy:H:m:s"
 
-# English month abbreviations in upper case, and the number of each month. SEPT is the
-# spelling some servers write for September.
-MONTH_NUMBERS = {
-    "JAN": 1,
-    "FEB": 2,
-    "MAR": 3,
-    "APR": 4,
-    "MAY": 5,
-    "JUN": 6,
-    "JUL": 7,
-    "AUG": 8,
-    "SEP": 9,
-    "SEPT": 9,
-    "OCT": 10,
-    "NOV": 11,
-    "DEC": 12,
-}
 
+def normalized_stamp(stamp: Column) -> Column:
+    """The stamp without its bracket, upper-cased, ``SEPT`` spelled ``SEP``; ``""`` if misshapen."""
+    body = F.upper(F.regexp_extract(stamp, STAMP_PATTERN, 1))
+    return F.regexp_replace(body, "/SEPT/", "/SEP/")
 
-def _month_map() -> Column:
-    pairs = []
-    for name, number in MONTH_NUMBERS.items():
-        pairs += [F.lit(name), F.lit(number)]
-    return F.create_map(*pairs)
 
-
-def stamp_parts(stamp: Column) -> Column:
-    """Struct of int fields (year, month, day, hour, minute, second), or null when unreadable.
-
-    Only the syntax is checked here; :func:`stamp_local_time` checks the calendar.
-    """
-    fields = F.split(F.regexp_replace(stamp, r"^\[", ""), "[/:]")
-    month = F.try_element_at(_month_map(), F.upper(F.get(fields, 1)))
-    parts = F.struct(
-        F.get(fields, 2).try_cast("int").alias("year"),
-        month.alias("month"),
-        F.get(fields, 0).try_cast("int").alias("day"),
-        F.get(fields, 3).try_cast("int").alias("hour"),
-        F.get(fields, 4).try_cast("int").alias("minute"),
-        F.get(fields, 5).try_cast("int").alias("second"),
-    )
-    return F.when(stamp.rlike(STAMP_PATTERN) & month.isNotNull(), parts)
-
-
-def stamp_local_time(stamp: Column) -> Column:
-    """The stamp's wall-clock time as TIMESTAMP_NTZ, or null when unreadable."""
-    p = stamp_parts(stamp)
-    ts = F.try_make_timestamp_ntz(p.year, p.month, p.day, p.hour, p.minute, p.second)
-    return F.when(p.second < 60, ts)
+def stamp_time(stamp: Column, tz: str = "UTC") -> Column:
+    """The instant of the stamp's wall-clock time in zone ``tz``, or null when unreadable."""
+    text = F.concat(normalized_stamp(stamp), F.lit(f" {tz}"))
+    return F.try_to_timestamp(text, F.lit(f"{STAMP_FORMAT} VV"))
 
 
 def stamp_date_text(stamp: Column) -> Column:
     """``yyyy/MM/dd`` of the stamp as written, or ``""`` when unreadable (never null)."""
-    return F.coalesce(F.date_format(stamp_local_time(stamp), "yyyy/MM/dd"), F.lit(""))
+    parsed = F.try_to_timestamp(normalized_stamp(stamp), F.lit(STAMP_FORMAT))
+    return F.coalesce(F.date_format(parsed, "yyyy/MM/dd"), F.lit(""))
 
 
 def stamp_epoch_millis(stamp: Column, tz: str = "UTC") -> Column:
-    """Milliseconds since the epoch of the stamp's wall-clock time taken in zone ``tz``; 0 when unreadable."""
-    p = stamp_parts(stamp)
-    instant = F.try_make_timestamp(p.year, p.month, p.day, p.hour, p.minute, p.second, F.lit(tz))
-    valid = F.try_make_timestamp_ntz(p.year, p.month, p.day, p.hour, p.minute, p.second).isNotNull() & (
-        p.second < 60
-    )
-    return F.coalesce(F.when(valid, F.unix_millis(instant)), F.lit(0).cast("bigint"))
+    """Milliseconds since the epoch of the stamp's wall-clock time in zone ``tz``; 0 when unreadable."""
+    return F.coalesce(F.unix_millis(stamp_time(stamp, tz)), F.lit(0).cast("bigint"))

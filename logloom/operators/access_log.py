@@ -11,6 +11,10 @@ A line *parses* when it has at least 10 tokens and token 9 is a whole decimal nu
 64 bits; other lines are rejected with reason ``too_few_tokens`` or ``bad_bytes``. The cleaning
 job is stricter about length (11 tokens) and keeps the byte field as text. All work is
 narrow: no operator here shuffles.
+
+Lines are split once. The token array comes out of a one-element ``explode``: a filter on a
+generator's output stays above the generator, so Catalyst cannot copy the split into the
+filter condition and evaluate it again there.
 """
 
 from __future__ import annotations
@@ -41,6 +45,11 @@ def _tokens(df: DataFrame, line: str) -> Column:
     return space_tokens(F.col(line))
 
 
+def with_tokens(lines: DataFrame, line: str = "line", name: str = "_tokens") -> DataFrame:
+    """Add the space tokens of ``line`` as ``name``, computed once per row."""
+    return lines.select("*", F.explode(F.array(_tokens(lines, line))).alias(name))
+
+
 def reject_reason(tokens: Column) -> Column:
     """Why a tokenized line does not parse, or null when it does."""
     return (
@@ -71,9 +80,9 @@ def parse_access_log(
         raise ValueError("on_malformed must be 'drop' or 'fail'")
     positions = positions if positions is not None else LOG_POSITIONS
     tok = F.col("_tokens")
-    staged = lines.select(*_carry(lines, line), F.col(line), _tokens(lines, line).alias("_tokens"))
+    staged = with_tokens(lines, line)
     reason = reject_reason(tok)
-    bound = bind_fields(tok, fields, positions, converters={"date": stamp_date_text})
+    bound = bind_fields(tok, fields, positions, converters={"date": stamp_date_text}, trim=False)
     carry = _carry(lines, line)
     if on_malformed == "fail":
         check = F.when(
@@ -86,13 +95,14 @@ def parse_access_log(
 
 def access_log_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     """The lines :func:`parse_access_log` does not keep, each with its ``reason``."""
-    reason = reject_reason(_tokens(lines, line))
-    return lines.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+    staged = with_tokens(lines, line)
+    reason = reject_reason(F.col("_tokens"))
+    return staged.select(*lines.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def drop_short_lines(lines: DataFrame, min_tokens: int = MIN_CLEAN_TOKENS, line: str = "line") -> DataFrame:
     """Keep lines with at least ``min_tokens`` space-separated tokens, unchanged."""
-    return lines.where(F.size(_tokens(lines, line)) >= min_tokens)
+    return with_tokens(lines, line).where(F.size("_tokens") >= min_tokens).select(*lines.columns)
 
 
 def with_stamp_date(lines: DataFrame, line: str = "line", name: str = "date") -> DataFrame:
@@ -107,9 +117,8 @@ def with_epoch_millis(lines: DataFrame, tz: str = "UTC", line: str = "line", nam
 
 def clean_log_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """``ip, date, url, bytes`` text fields of every line with at least 11 tokens."""
-    tok = _tokens(lines, line)
     return (
-        lines.select(tok.alias("_tokens"))
+        with_tokens(lines, line)
         .where(F.size("_tokens") >= MIN_CLEAN_TOKENS)
         .select(
             F.get("_tokens", IP).alias("ip"),
@@ -128,8 +137,7 @@ def clean_log_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def quality_by_day(lines: DataFrame, line: str = "line", file: str = "file") -> DataFrame:
     """Per day folder: lines read, parsed, rejected by reason, unreadable and late stamps."""
-    tok = _tokens(lines, line)
-    staged = lines.select(folder_day(F.col(file)).alias("day"), tok.alias("_tokens"))
+    staged = with_tokens(lines.select(file, line), line).select(folder_day(F.col(file)).alias("day"), "_tokens")
     reason = reject_reason(F.col("_tokens"))
     date = stamp_date_text(F.get("_tokens", STAMP))
     tagged = staged.select("day", reason.alias("reason"), date.alias("date"))

@@ -29,15 +29,19 @@ def as_struct_type(fields: FieldList) -> T.StructType:
     )
 
 
-def convert_text(text: Column, data_type: T.DataType) -> Column:
-    """Convert one text field to ``data_type`` without ever raising."""
+def convert_text(text: Column, data_type: T.DataType, trim: bool = True) -> Column:
+    """Convert one text field to ``data_type`` without ever raising.
+
+    With ``trim`` the field first loses leading and trailing characters at or below U+0020.
+    """
     if isinstance(data_type, T.StringType):
         return text
+    value = java_trim(text) if trim else text
     if isinstance(data_type, T.IntegerType):
-        return whole_int(java_trim(text))
+        return whole_int(value)
     if isinstance(data_type, T.LongType):
-        return whole_long(java_trim(text))
-    return java_trim(text).try_cast(data_type)
+        return whole_long(value)
+    return value.try_cast(data_type)
 
 
 def bind_fields(
@@ -45,11 +49,13 @@ def bind_fields(
     fields: FieldList,
     positions: Sequence[int] | None = None,
     converters: dict[str, Callable[[Column], Column]] | None = None,
+    trim: bool = True,
 ) -> list[Column]:
     """Columns named and typed as ``fields``, taken from ``values`` at ``positions``.
 
     ``positions`` defaults to 0, 1, 2, ... ``converters`` overrides the conversion of named
-    fields (for example a date derived from a stamp token).
+    fields (for example a date derived from a stamp token). ``trim`` is passed to
+    :func:`convert_text`.
     """
     schema = as_struct_type(fields)
     positions = list(positions) if positions is not None else list(range(len(schema.fields)))
@@ -60,6 +66,6 @@ def bind_fields(
     for field, pos in zip(schema.fields, positions):
         raw = F.get(values, pos)
         conv = converters.get(field.name)
-        value = conv(raw) if conv else convert_text(raw, field.dataType)
+        value = conv(raw) if conv else convert_text(raw, field.dataType, trim)
         out.append(value.cast(field.dataType).alias(field.name))
     return out
