@@ -85,11 +85,11 @@ def parse_access_log(
     bound = bind_fields(tok, fields, positions, converters={"date": stamp_date_text}, trim=False)
     carry = _carry(lines, line)
     if on_malformed == "fail":
-        check = F.when(
-            reason.isNotNull(),
-            F.raise_error(F.concat(F.lit("malformed access-log line ("), reason, F.lit("): "), F.col(line))),
-        )
-        return staged.select(*carry, *bound, check.alias("_check")).drop("_check")
+        # A filter that passes every parsed line and raises on the first malformed one; as a
+        # filter it cannot be pruned away with unused columns.
+        message = F.concat(F.lit("malformed access-log line ("), reason, F.lit("): "), F.col(line))
+        check = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+        return staged.where(check).select(*carry, *bound)
     return staged.where(reason.isNull()).select(*carry, *bound)
 
 

@@ -1,0 +1,84 @@
+"""Every job whose result SQL can state, compared with that SQL (DuckDB) on the same tables:
+the small scale and the copy with nulls, repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from logloom.plans import access_log_jobs as A
+from logloom.plans import access_log_sql as AS
+from logloom.plans import people_jobs as P
+from logloom.plans import people_sql as PS
+from logloom.plans import roster_jobs as R
+from logloom.plans import roster_sql as RS
+from logloom.plans import text_jobs as T
+from logloom.plans import text_sql as TS
+
+from . import oracle
+
+CASES = {
+    "traffic_by_ip": (A.traffic_by_ip, AS.TRAFFIC_BY_IP, True),
+    "access_log_parse": (A.access_log_parse, AS.ACCESS_LOG_PARSE, False),
+    "access_log_rejects": (A.access_log_rejects, AS.ACCESS_LOG_REJECTS, False),
+    "log_clean": (A.log_clean, AS.LOG_CLEAN, False),
+    "log_clean_quoted": (A.log_clean_quoted, AS.LOG_CLEAN_QUOTED, False),
+    "access_log_day_lines": (A.access_log_day_lines, AS.ACCESS_LOG_DAY_LINES, False),
+    "access_log_drop_short": (A.access_log_drop_short, AS.ACCESS_LOG_DROP_SHORT, False),
+    "access_log_dates": (A.access_log_dates, AS.ACCESS_LOG_DATES, False),
+    "access_log_epoch_millis": (A.access_log_epoch_millis, AS.ACCESS_LOG_EPOCH_MILLIS, False),
+    "access_log_quality_by_day": (A.access_log_quality_by_day, AS.ACCESS_LOG_QUALITY_BY_DAY, False),
+    "traffic_day_range": (A.traffic_day_range, AS.TRAFFIC_DAY_RANGE, False),
+    "traffic_export_rerun": (A.traffic_export_rerun, AS.UPFLOW_EXPORT_ONCE, False),
+    "upflow_append": (A.upflow_append, AS.UPFLOW_APPEND_TWICE, False),
+    "upflow_merge": (A.upflow_merge, AS.UPFLOW_MERGED, False),
+    "traffic_top_ips": (A.traffic_top_ips, AS.TRAFFIC_TOP_IPS, False),
+    "traffic_by_day_ip": (A.traffic_by_day_ip, AS.TRAFFIC_BY_DAY_IP, False),
+    "traffic_by_stamp_day": (A.traffic_by_stamp_day, AS.TRAFFIC_BY_STAMP_DAY, False),
+    "traffic_by_hour": (A.traffic_by_hour, AS.TRAFFIC_BY_HOUR, False),
+    "traffic_report_lines": (A.traffic_report_lines, AS.TRAFFIC_REPORT_LINES, False),
+    "url_hits": (A.url_hits, AS.URL_HITS, False),
+    "distinct_ips_by_day": (A.distinct_ips_by_day, AS.DISTINCT_IPS_BY_DAY, False),
+    "word_count": (T.word_count, TS.WORD_COUNT, False),
+    "word_tokens": (T.word_tokens, TS.WORD_TOKENS, False),
+    "word_pairs": (T.word_pairs, TS.WORD_PAIRS, False),
+    "word_count_top": (T.word_count_top, TS.WORD_COUNT_TOP, False),
+    "word_count_report": (T.word_count_report, TS.WORD_COUNT_REPORT, False),
+    "people_json_load": (P.people_json_load, PS.PEOPLE_JSON_LOAD, False),
+    "people_names": (P.people_names, PS.PEOPLE_NAMES, False),
+    "people_next_age": (P.people_next_age, PS.PEOPLE_NEXT_AGE, False),
+    "people_over_18": (P.people_over_18, PS.PEOPLE_OVER_18, False),
+    "people_count_by_age": (P.people_count_by_age, PS.PEOPLE_COUNT_BY_AGE, False),
+    "people_json_report": (P.people_json_report, PS.PEOPLE_COUNT_BY_AGE, False),
+    "people_json_rejects": (P.people_json_rejects, PS.PEOPLE_JSON_REJECTS, False),
+    "people_first_rows": (P.people_first_rows, PS.PEOPLE_FIRST_ROWS, False),
+    "people_to_delimited": (P.people_to_delimited, PS.PEOPLE_TO_DELIMITED, False),
+    "roster_by_age": (R.roster_by_age, RS.ROSTER_BY_AGE, False),
+    "roster_load": (R.roster_load, RS.ROSTER_LOAD, False),
+    "roster_runtime_schema": (R.roster_runtime_schema, RS.ROSTER_RUNTIME_SCHEMA, False),
+    "roster_class_schema": (R.roster_class_schema, RS.ROSTER_CLASS_SCHEMA, False),
+    "roster_rejects": (R.roster_rejects, RS.ROSTER_REJECTS, False),
+    "roster_sorted_by_age": (R.roster_sorted_by_age, RS.ROSTER_SORTED_BY_AGE, False),
+    "roster_report_lines": (R.roster_report_lines, RS.ROSTER_REPORT_LINES, False),
+    "scores_doubled": (R.scores_doubled, RS.SCORES_DOUBLED, False),
+    "scores_even": (R.scores_even, RS.SCORES_EVEN, False),
+    "scores_total": (R.scores_total, RS.SCORES_TOTAL, False),
+    "scores_by_class": (R.scores_by_class, RS.SCORES_BY_CLASS, False),
+    "scores_sum_by_class": (R.scores_sum_by_class, RS.SCORES_SUM_BY_CLASS, False),
+    "scores_sorted_desc": (R.scores_sorted_desc, RS.SCORES_SORTED_DESC, False),
+    "roster_join_scores": (R.roster_join_scores, RS.ROSTER_JOIN_SCORES, False),
+    "class_labels": (R.class_labels, RS.CLASS_LABELS, False),
+    "student_score_totals": (R.student_score_totals, RS.STUDENT_SCORE_TOTALS, False),
+    "top_classes_by_total": (R.top_classes_by_total, RS.TOP_CLASSES_BY_TOTAL, False),
+    "score_report_lines": (R.score_report_lines, RS.SCORE_REPORT_LINES, False),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_root, scale, name):
+    job, sql, ordered = CASES[name]
+    tables = os.path.join(data_root, scale)
+    problem = oracle.diff(job(spark, tables), tables, sql, ordered)
+    assert problem is None, f"{name} at {scale}: {problem}"
