@@ -8,6 +8,8 @@ reaches the shuffle as one partial row per map task, not as its lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,15 @@ def bytes_by_ip(parsed: DataFrame) -> DataFrame:
     return totals.orderBy(F.desc("sum"), F.asc("ip"))
 
 
-def bytes_by_ip_sql(spark, view: str) -> DataFrame:
-    """The same totals as :func:`bytes_by_ip`, stated in SQL over a named view."""
-    return spark.sql(
-        f"SELECT ip, CAST(SUM(upflow) AS BIGINT) AS sum FROM {view} GROUP BY ip ORDER BY sum DESC, ip"
-    )
+# Per-IP totals in SQL over a named view of parsed lines, ordered by the aggregate's alias.
+BYTES_BY_IP_SQL = "SELECT ip, CAST(SUM(upflow) AS BIGINT) AS sum FROM {view} GROUP BY ip ORDER BY sum DESC, ip"
+
+
+def bytes_by_ip_sql(parsed: DataFrame) -> DataFrame:
+    """The same totals as :func:`bytes_by_ip`, run as SQL over a temporary view of ``parsed``."""
+    view = f"parsed_log_{uuid.uuid4().hex[:12]}"
+    parsed.createOrReplaceTempView(view)
+    return parsed.sparkSession.sql(BYTES_BY_IP_SQL.format(view=view))
 
 
 def top_ips(parsed: DataFrame, k: int = 10) -> DataFrame:

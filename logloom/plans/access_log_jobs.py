@@ -40,9 +40,13 @@ def day_lines(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, root
 
 
 def day_traffic(lines: DataFrame) -> DataFrame:
-    """Per-IP byte totals of a set of log lines, largest first (rejected lines skipped)."""
+    """Per-IP byte totals of a set of log lines, largest first (rejected lines skipped).
+
+    Parsed tokens are bound to the run-time schema ``ip, date, url, upflow`` and totalled in SQL
+    over a temporary view; Catalyst prunes the unused ``date`` and ``url`` away.
+    """
     parsed = logs.parse_access_log(lines, fields=logs.LOG_FIELDS, positions=logs.LOG_POSITIONS)
-    return traffic.bytes_by_ip(parsed)
+    return traffic.bytes_by_ip_sql(parsed)
 
 
 def traffic_by_ip(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, root: str = LOG_ROOT) -> DataFrame:
