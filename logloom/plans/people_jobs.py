@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import people
-from logloom.session import reliable_checkpoint, run_dir
+from logloom.session import run_dir
 from logloom.sinks import text as text_sink
 from logloom.sources.tables import read_table
 
@@ -66,17 +66,21 @@ def people_to_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def people_json_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON report: writes the inferred schema, all names, names with age plus one, people
     older than 18 and the malformed lines to folders under one run folder, and returns the
-    count per age. The classified lines are checkpointed so every output reads them once."""
+    count per age.
+
+    The object lines are written once; schema inference and every answer read that folder,
+    and the malformed lines come from the same classification of the input.
+    """
     out = run_dir(spark, "people-report")
-    lines = reliable_checkpoint(people.classify_lines(json_lines(spark, tables_dir)))
-    objects = lines.where(F.col("kind") == people.OBJECT).select("value")
-    text_sink.write_lines(objects, f"{out}/objects")
+    lines = people.classify_lines(json_lines(spark, tables_dir))
+    text_sink.write_lines(lines.where(F.col("kind") == people.OBJECT).select("value"), f"{out}/objects")
+    lines.where(F.col("kind") == people.MALFORMED).select("value").write.parquet(f"{out}/malformed")
+    objects = text_sink.read_lines(spark, f"{out}/objects")
     schema = people.infer_object_schema(spark, f"{out}/objects")
     people.schema_rows(spark, schema).write.parquet(f"{out}/schema")
     loaded = people.load_people(objects)
     people.names(loaded).write.parquet(f"{out}/names")
     people.next_ages(loaded).write.parquet(f"{out}/next_age")
     people.older_than(loaded, 18).write.parquet(f"{out}/over_18")
-    lines.where(F.col("kind") == people.MALFORMED).select("value").write.parquet(f"{out}/malformed")
     people.count_by_age(loaded).write.parquet(f"{out}/count_by_age")
     return spark.read.parquet(f"{out}/count_by_age")
