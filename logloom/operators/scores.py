@@ -69,11 +69,16 @@ def label_classes(scores: DataFrame, rooms: list[tuple[str, str]] | None = None)
     return scores.join(F.broadcast(lookup), "class").select("score_id", "class", "room")
 
 
-def join_roster(roster: DataFrame, scores: DataFrame) -> DataFrame:
-    """``id, name, score_id, score`` for every roster row and score row with id = student_id."""
-    left = roster.select(F.col("id").cast("bigint").alias("_sid"), "id", "name")
+def join_roster(roster: DataFrame, scores: DataFrame, null_safe: bool = False) -> DataFrame:
+    """``id, name, score_id, score`` for every roster row and score row with id = student_id.
+
+    Repeated ids on either side multiply. Null ids match nothing, unless ``null_safe`` is set,
+    in which case a null id matches a null student id.
+    """
+    left = roster.select(F.col("id").cast("bigint").alias("_rid"), "id", "name")
     right = scores.select(F.col("student_id").alias("_sid"), "score_id", "score")
-    return left.join(right, "_sid").select("id", "name", "score_id", "score")
+    cond = left["_rid"].eqNullSafe(right["_sid"]) if null_safe else left["_rid"] == right["_sid"]
+    return left.join(right, cond, "inner").select("id", "name", "score_id", "score")
 
 
 def student_totals(roster: DataFrame, scores: DataFrame) -> DataFrame:

@@ -119,3 +119,15 @@ def bytes_quantiles_by_day(parsed: DataFrame, accuracy: int = 10_000, file: str
             F.col("_q")[2].cast("bigint").alias("p99"),
         )
     )
+
+
+STATUS = 8
+
+
+def status_by_day(parsed_with_status: DataFrame, file: str = "file") -> DataFrame:
+    """``day, status, requests, bytes`` per day folder and status token (exact text)."""
+    return (
+        parsed_with_status.withColumn("day", folder_day(F.col(file)))
+        .groupBy("day", "status")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("upflow").cast("bigint").alias("bytes"))
+    )

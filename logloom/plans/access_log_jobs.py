@@ -273,3 +273,11 @@ def heavy_hitter_ips_approx(spark: SparkSession, tables_dir: str, share: float =
 def bytes_quantiles_by_day_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``day, p50, p90, p99`` of response bytes per day folder."""
     return traffic.bytes_quantiles_by_day(_parsed(spark, tables_dir))
+
+
+def access_log_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``day, status, requests, bytes``: parsed requests and bytes per day folder and status
+    code (token 8, as written), to read error rates next to the traffic totals."""
+    fields = [("ip", "string"), ("status", "string"), ("upflow", "bigint")]
+    parsed = logs.parse_access_log(access_lines(spark, tables_dir), fields=fields, positions=[0, 8, 9])
+    return traffic.status_by_day(parsed)

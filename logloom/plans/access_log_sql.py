@@ -12,7 +12,7 @@ WITH tok AS (
               ELSE string_split(rtrim(line, ' '), ' ') END AS t
   FROM access_log),
 f AS (
-  SELECT file, byte_offset, line, t, len(t) AS n, t[1] AS ip, t[7] AS url, t[10] AS bytes_text,
+  SELECT file, byte_offset, line, t, len(t) AS n, t[1] AS ip, t[7] AS url, t[10] AS bytes_text, t[9] AS status,
          CASE WHEN regexp_full_match(t[10], '[+-]?[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END AS upflow,
          CASE WHEN starts_with(t[4], '[') THEN substr(t[4], 2) ELSE t[4] END AS stamp,
          regexp_extract(file, '([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1) AS day
@@ -40,7 +40,7 @@ v AS (
                      AND hh < 24 AND mi < 60 AND ss < 60, false) AS readable
   FROM c),
 lines AS (
-  SELECT file, byte_offset, line, n, ip, url, bytes_text, upflow, day,
+  SELECT file, byte_offset, line, n, ip, url, bytes_text, status, upflow, day,
          CASE WHEN readable THEN strftime(make_date(yy, mo, dd), '%Y/%m/%d') ELSE '' END AS date,
          CASE WHEN readable THEN epoch_ms(make_timestamp(yy, mo, dd, hh, mi, ss)) ELSE 0 END AS epoch_ms,
          CASE WHEN n < 10 THEN 'too_few_tokens' WHEN upflow IS NULL THEN 'bad_bytes' END AS reason
@@ -126,6 +126,9 @@ URL_HITS = ACCESS_LOG_FIELDS + "SELECT url, count(*) AS count FROM parsed GROUP
 DISTINCT_IPS_BY_DAY = ACCESS_LOG_FIELDS + """
 SELECT day, count(DISTINCT ip) AS ips, count(*) AS lines FROM parsed GROUP BY day"""
 
+ACCESS_LOG_STATUS_BY_DAY = ACCESS_LOG_FIELDS + """
+SELECT day, status, count(*) AS requests, CAST(sum(upflow) AS BIGINT) AS bytes FROM parsed GROUP BY day, status"""
+
 # Exact values that the approximate jobs are checked against.
 EXACT_IP_TOTALS = ACCESS_LOG_FIELDS + """
 SELECT ip, CAST(sum(upflow) AS BIGINT) AS total FROM parsed GROUP BY ip"""

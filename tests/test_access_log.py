@@ -201,3 +201,19 @@ def test_quality_by_day(lines):
     assert day.lines == day.parsed + day.too_few_tokens + day.bad_bytes
     assert (day.too_few_tokens, day.bad_bytes, day.bad_date) == (3, 1, 2)
     assert day.late == 1
+
+
+def test_totals_do_not_depend_on_partitioning(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    base = _rows(jobs.traffic_by_day_ip(spark, tables))
+    lines = jobs.access_lines(spark, tables)
+    for n in (1, 3, 17):
+        parsed = logs.parse_access_log(lines.repartition(n))
+        assert _rows(traffic.bytes_by_day_ip(parsed)) == base
+
+
+def test_status_by_day(lines):
+    fields = [("ip", "string"), ("status", "string"), ("upflow", "bigint")]
+    parsed = logs.parse_access_log(lines, fields=fields, positions=[0, 8, 9])
+    rows = {(r.day, r.status): (r.requests, r.bytes) for r in traffic.status_by_day(parsed).collect()}
+    assert rows[("2021/11/22", "304")] == (1, 0)

@@ -175,3 +175,11 @@ def test_ranked_top(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "k string, v int")
     got = [tuple(r) for r in ranked_top(df, [F.desc("v"), F.asc("k")], 3).collect()]
     assert got == [(1, "c", 9), (2, "a", 5), (3, "b", 5)]
+
+
+def test_null_safe_join(spark):
+    ros = spark.createDataFrame([(None, "nobody", 1), (1, "a", 10)], "id int, name string, age int")
+    sc = spark.createDataFrame([(1, None, "c", 5), (2, 1, "c", 6)], "score_id bigint, student_id bigint, class string, score int")
+    assert sorted(tuple(r) for r in scores.join_roster(ros, sc).collect()) == [(1, "a", 2, 6)]
+    both = sorted((tuple(r) for r in scores.join_roster(ros, sc, null_safe=True).collect()), key=str)
+    assert both == sorted([(1, "a", 2, 6), (None, "nobody", 1, 5)], key=str)

@@ -40,6 +40,7 @@ CASES = {
     "traffic_report_lines": (A.traffic_report_lines, AS.TRAFFIC_REPORT_LINES, False),
     "url_hits": (A.url_hits, AS.URL_HITS, False),
     "distinct_ips_by_day": (A.distinct_ips_by_day, AS.DISTINCT_IPS_BY_DAY, False),
+    "access_log_status_by_day": (A.access_log_status_by_day, AS.ACCESS_LOG_STATUS_BY_DAY, False),
     "word_count": (T.word_count, TS.WORD_COUNT, False),
     "word_tokens": (T.word_tokens, TS.WORD_TOKENS, False),
     "word_pairs": (T.word_pairs, TS.WORD_PAIRS, False),
