@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,18 +69,16 @@ def export_totals_once(totals: DataFrame, path: str, key: str) -> str:
 
 
 def exported_loads(spark: SparkSession, path: str) -> set[str]:
-    """Load keys already committed in the traffic folder (one directory listing)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    """Load keys already committed in the traffic folder.
+
+    Only the partition column is selected, so Spark answers from the folder listing and file
+    footers; the result has one row per load.
+    """
+    try:
+        loads = spark.read.parquet(path).select(LOAD).distinct().collect()
+    except AnalysisException:
         return set()
-    keys = set()
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{LOAD}="):
-            keys.add(name[len(LOAD) + 1 :])
-    return keys
+    return {r[LOAD] for r in loads}
 
 
 def create_traffic_catalog_table(spark: SparkSession, name: str, rows: DataFrame) -> str:
