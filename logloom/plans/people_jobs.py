@@ -9,12 +9,18 @@ from logloom.operators import people
 from logloom.session import run_dir
 from logloom.sinks import text as text_sink
 from logloom.sources.tables import read_table
+from logloom.sources.text import read_text_lines
 
 
 def json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "people_json")
 
 
+def people_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """``id, name, age`` of every object line of the JSON Lines files under ``path``."""
+    return people.load_people(read_text_lines(spark, path))
+
+
 def people_json_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, name, age`` of every object line."""
     return people.load_people(json_lines(spark, tables_dir))

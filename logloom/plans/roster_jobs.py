@@ -13,6 +13,7 @@ from logloom.operators.ordering import with_position
 from logloom.session import run_dir
 from logloom.sinks import text as text_sink
 from logloom.sources.tables import read_table
+from logloom.sources.text import read_text_lines
 
 DEFAULT_FIELDS = [("id", "int"), ("name", "string"), ("age", "int")]
 
@@ -71,6 +72,17 @@ def roster_by_age(spark: SparkSession, tables_dir: str, limit: int = 18) -> Data
     return roster.as_records(young).select("student.*")
 
 
+def roster_by_age_from_files(spark: SparkSession, path: str, limit: int = 18, rejects_path: str | None = None) -> DataFrame:
+    """The roster job on text files: read ``id,name,age`` lines under ``path``, set the lines
+    that do not parse aside in ``rejects_path`` (if given), and return the records aged
+    ``limit`` or under, queried as a SQL view and bound back to records by field name."""
+    lines = read_text_lines(spark, path)
+    if rejects_path:
+        roster.roster_rejects(lines).write.parquet(rejects_path)
+    records = roster.apply_record_schema(roster.load_roster(lines), roster.Student)
+    return roster.as_records(students_aged_at_most(records, limit)).select("student.*")
+
+
 def roster_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``student`` struct per roster record aged 18 or under."""
     records = roster_class_schema(spark, tables_dir)

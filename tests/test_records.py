@@ -183,3 +183,23 @@ def test_null_safe_join(spark):
     assert sorted(tuple(r) for r in scores.join_roster(ros, sc).collect()) == [(1, "a", 2, 6)]
     both = sorted((tuple(r) for r in scores.join_roster(ros, sc, null_safe=True).collect()), key=str)
     assert both == sorted([(1, "a", 2, 6), (None, "nobody", 1, 5)], key=str)
+
+
+def test_roster_and_people_from_files(spark, scratch):
+    from logloom.plans import people_jobs, roster_jobs
+
+    roster_dir = os.path.join(scratch, "roster")
+    os.makedirs(roster_dir)
+    with open(os.path.join(roster_dir, "r.csv"), "w", encoding="utf-8") as out:
+        out.write("\n".join(ROSTER) + "\n")
+    rejects = os.path.join(scratch, "roster-rejects")
+    young = roster_jobs.roster_by_age_from_files(spark, roster_dir, 18, rejects)
+    assert young.columns == ["id", "name", "age"]
+    assert sorted(tuple(r) for r in young.collect()) == [(1, "Ann", 17), (1, "Ann", 17), (7, " Ann", 18), (14, "", 12)]
+    assert spark.read.parquet(rejects).count() == 9
+
+    people_dir = os.path.join(scratch, "people")
+    os.makedirs(people_dir)
+    with open(os.path.join(people_dir, "p.json"), "w", encoding="utf-8") as out:
+        out.write("\n".join(JSON_LINES) + "\n")
+    assert people_jobs.people_from_files(spark, people_dir).count() == 8
