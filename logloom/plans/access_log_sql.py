@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-log jobs, over a view named ``access_log``
+"""Result SQL (DuckDB dialect) for the access-log jobs, over a view named ``access_log``
 (and ``upflow`` where stated). Each constant states what its job returns, independently of
 the Spark code: tokens come from ``string_split`` and the stamp's calendar check is spelled
 out with ``last_day``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the people jobs, over a view named ``people_json``."""
+"""Result SQL (DuckDB dialect) for the people jobs, over a view named ``people_json``."""
 
 # Object lines and their strictly typed fields.
 PEOPLE_ROWS = r"""

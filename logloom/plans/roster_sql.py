@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the roster and score jobs, over views named
+"""Result SQL (DuckDB dialect) for the roster and score jobs, over views named
 ``roster_lines`` and ``scores``."""
 
 # Roster lines split on ',' with trailing empty fields dropped, and their typed fields.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the word jobs, over a view named ``corpus_lines``."""
+"""Result SQL (DuckDB dialect) for the word jobs, over a view named ``corpus_lines``."""
 
 # One row per token: split on U+0020, trailing empty tokens dropped, a line of spaces gives none.
 CORPUS_WORDS = r"""

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL over the same parquet tables."""
+"""Comparing a Spark result with DuckDB SQL stating the result, over the same parquet tables."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from logloom.plans import roster_jobs as R
 from logloom.plans import text_jobs as T
 from logloom.plans import text_sql as TS
 
-from . import oracle
+from . import sql_check
 
 SCALES = ["sf0.01", "odd"]
 
@@ -26,7 +26,7 @@ def _tables(data_root, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_distinct_ips_within_five_percent(spark, data_root, scale):
     tables = _tables(data_root, scale)
-    exact = dict((d, n) for d, n, _ in oracle.rows_of_sql(tables, AS.DISTINCT_IPS_BY_DAY)[1])
+    exact = dict((d, n) for d, n, _ in sql_check.rows_of_sql(tables, AS.DISTINCT_IPS_BY_DAY)[1])
     approx = dict(tuple(r) for r in A.distinct_ips_by_day_approx(spark, tables).collect())
     assert set(approx) == set(exact)
     for day, n in exact.items():
@@ -36,7 +36,7 @@ def test_distinct_ips_within_five_percent(spark, data_root, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_heavy_hitters(spark, data_root, scale):
     tables = _tables(data_root, scale)
-    totals = dict(oracle.rows_of_sql(tables, AS.EXACT_IP_TOTALS)[1])
+    totals = dict(sql_check.rows_of_sql(tables, AS.EXACT_IP_TOTALS)[1])
     grand = sum(totals.values())
     got = dict(tuple(r) for r in A.heavy_hitter_ips_approx(spark, tables).collect())
     for ip, s in totals.items():
@@ -60,7 +60,7 @@ def _rank_ok(values, q, got, tolerance_rank):
 def test_bytes_quantiles(spark, data_root, scale):
     tables = _tables(data_root, scale)
     by_day: dict[str, list[int]] = {}
-    for day, upflow in oracle.rows_of_sql(tables, AS.EXACT_BYTES_BY_DAY)[1]:
+    for day, upflow in sql_check.rows_of_sql(tables, AS.EXACT_BYTES_BY_DAY)[1]:
         by_day.setdefault(day, []).append(upflow)
     got = {r.day: r for r in A.bytes_quantiles_by_day_approx(spark, tables).collect()}
     assert set(got) == set(by_day)
@@ -73,7 +73,7 @@ def test_bytes_quantiles(spark, data_root, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_class_quantiles(spark, data_root, scale):
     tables = _tables(data_root, scale)
-    scores = oracle.rows_of_sql(tables, "SELECT class, score FROM scores WHERE score IS NOT NULL")[1]
+    scores = sql_check.rows_of_sql(tables, "SELECT class, score FROM scores WHERE score IS NOT NULL")[1]
     by_class: dict[str, list[int]] = {}
     for cls, score in scores:
         by_class.setdefault(cls, []).append(score)
@@ -88,7 +88,7 @@ def test_class_quantiles(spark, data_root, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_top_words_approx(spark, data_root, scale):
     tables = _tables(data_root, scale)
-    counts = Counter(dict(oracle.rows_of_sql(tables, TS.WORD_COUNT)[1]))
+    counts = Counter(dict(sql_check.rows_of_sql(tables, TS.WORD_COUNT)[1]))
     total = sum(counts.values())
     c20 = sorted(counts.values(), reverse=True)[19]
     got = dict(tuple(r) for r in T.word_count_top_approx(spark, tables).collect())
@@ -105,6 +105,6 @@ def test_top_words_approx(spark, data_root, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_distinct_words_within_three_percent(spark, data_root, scale):
     tables = _tables(data_root, scale)
-    exact = len(oracle.rows_of_sql(tables, TS.WORD_COUNT)[1])
+    exact = len(sql_check.rows_of_sql(tables, TS.WORD_COUNT)[1])
     approx = T.distinct_words_approx(spark, tables).first()[0]
     assert abs(approx - exact) <= 0.03 * exact

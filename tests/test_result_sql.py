@@ -16,7 +16,7 @@ from logloom.plans import roster_sql as RS
 from logloom.plans import text_jobs as T
 from logloom.plans import text_sql as TS
 
-from . import oracle
+from . import sql_check
 
 CASES = {
     "traffic_by_ip": (A.traffic_by_ip, AS.TRAFFIC_BY_IP, True),
@@ -78,8 +78,8 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, scale, name):
+def test_job_matches_result_sql(spark, data_root, scale, name):
     job, sql, ordered = CASES[name]
     tables = os.path.join(data_root, scale)
-    problem = oracle.diff(job(spark, tables), tables, sql, ordered)
+    problem = sql_check.diff(job(spark, tables), tables, sql, ordered)
     assert problem is None, f"{name} at {scale}: {problem}"
