@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import access_log as logs
 from logloom.operators import traffic
-from logloom.session import reliable_checkpoint, run_dir
+from logloom.session import run_dir
 from logloom.sinks import text as text_sink
 from logloom.sinks import traffic_table
 from logloom.sources.tables import read_table
@@ -58,15 +58,16 @@ def export_day_traffic(lines: DataFrame, target: str, key: str | None = None) ->
     """Compute a day's totals and store them in the traffic folder ``target``.
 
     With ``key`` the export is written exactly once under that key (a rerun replaces an
-    earlier attempt); without it the rows are appended as plain inserts. Returns the totals,
-    materialised once in the checkpoint folder so the write and the caller read the same rows.
+    earlier attempt); without it the rows are appended as plain inserts under a new key.
+    Returns the rows this export stored, read back from its own load of the table.
     """
-    totals = reliable_checkpoint(day_traffic(lines))
+    totals = day_traffic(lines)
     if key is None:
-        traffic_table.append_totals(totals, target)
+        key = traffic_table.append_totals(totals, target)
     else:
         traffic_table.export_totals_once(totals, target, key)
-    return totals
+    stored = traffic_table.read_loads(lines.sparkSession, target).where(F.col(traffic_table.LOAD) == key)
+    return stored.select(*traffic_table.TABLE_COLUMNS).orderBy(F.desc("sum"), F.asc("ip"))
 
 
 def export_day_traffic_from_files(
@@ -154,7 +155,7 @@ def traffic_day_range(
     target = run_dir(spark, "upflow-days")
     lines = access_lines(spark, tables_dir).where(F.col("file").startswith(f"{LOG_ROOT}/"))
     keys = export_day_range(lines, first, last, target)
-    stored = spark.read.parquet(target).where(F.col(traffic_table.LOAD).isin(keys))
+    stored = traffic_table.read_loads(spark, target).where(F.col(traffic_table.LOAD).isin(keys))
     return stored.select(F.translate(traffic_table.LOAD, "-", "/").alias("day"), "ip", "sum")
 
 

@@ -28,15 +28,22 @@ from logloom.session import run_dir
 
 LOAD = "load"
 TABLE_COLUMNS = ["ip", "sum"]
+# Declared, so that load keys such as 2021-11-22 stay text instead of being inferred as dates.
+FOLDER_SCHEMA = "ip string, sum bigint, load string"
 
 
 def _rows(df: DataFrame) -> DataFrame:
     return df.select(F.col("ip").cast("string").alias("ip"), F.col("sum").cast("bigint").alias("sum"))
 
 
+def read_loads(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of the partitioned traffic folder with its ``load`` key."""
+    return spark.read.schema(FOLDER_SCHEMA).parquet(path)
+
+
 def read_traffic_table(spark: SparkSession, path: str) -> DataFrame:
     """Every row of the partitioned traffic folder, repeats included."""
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+    return read_loads(spark, path).select(*TABLE_COLUMNS)
 
 
 def _write_load(rows: DataFrame, path: str, key: str, overwrite: bool) -> None:
@@ -75,7 +82,7 @@ def exported_loads(spark: SparkSession, path: str) -> set[str]:
     footers; the result has one row per load.
     """
     try:
-        loads = spark.read.parquet(path).select(LOAD).distinct().collect()
+        loads = read_loads(spark, path).select(LOAD).distinct().collect()
     except AnalysisException:
         return set()
     return {r[LOAD] for r in loads}

@@ -217,3 +217,17 @@ def test_status_by_day(lines):
     parsed = logs.parse_access_log(lines, fields=fields, positions=[0, 8, 9])
     rows = {(r.day, r.status): (r.requests, r.bytes) for r in traffic.status_by_day(parsed).collect()}
     assert rows[("2021/11/22", "304")] == (1, 0)
+
+
+def test_day_range_export_skips_days_already_exported(spark, scratch, lines):
+    target = os.path.join(scratch, "upflow")
+    earlier = spark.createDataFrame([("9.9.9.9", 1)], "ip string, sum bigint")
+    traffic_table.export_totals_once(earlier, target, "2021-11-23")
+    keys = jobs.export_day_range(lines, "2021/11/22", "2021/11/24", target)
+    assert keys == ["2021-11-22", "2021-11-23", "2021-11-24"]
+    stored = traffic_table.read_loads(spark, target)
+    assert _rows(stored.where(F.col("load") == "2021-11-23").select("ip", "sum")) == [("9.9.9.9", 1)]
+    first = _rows(stored.select("load", "ip", "sum"))
+    jobs.export_day_range(lines, "2021/11/22", "2021/11/24", target)
+    assert _rows(traffic_table.read_loads(spark, target).select("load", "ip", "sum")) == first
+    assert traffic_table.exported_loads(spark, target) == {"2021-11-22", "2021-11-23"}
