@@ -96,7 +96,7 @@ def start_running_totals(
 def read_running_totals(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current table of a running-totals sink: the latest logged row of every key."""
     log = spark.read.parquet(out)
-    latest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
+    latest = F.max_by(F.struct(*values), F.col("batch").cast("bigint")).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
