@@ -1,9 +1,10 @@
 """Global order without funnelling rows through one task.
 
 ``with_position`` numbers every row of a sorted table 1, 2, 3, ... The sort is a range-partitioned
-shuffle; the sorted rows are checkpointed (so both passes see the same partitions), each
-partition's row count is gathered (one small row per partition), and the running offset of
-each partition is broadcast back. No task ever holds more than its own range.
+shuffle; the sorted rows, tagged with their partition and place in it, are written once as a
+table in the shared work folder (so both later passes see the same rows), each partition's
+row count is gathered (one small row per partition), and the running offset of each
+partition is broadcast back. No task ever holds more than its own range.
 
 ``ranked_top`` keeps the first k rows of an order (Spark plans ``orderBy().limit(k)`` as a
 per-partition top-k followed by a merge of k rows per partition) and numbers them.
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.session import reliable_checkpoint
+from logloom.session import materialize
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -26,7 +27,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row_id"),
     )
-    tagged = reliable_checkpoint(tagged)
+    tagged = materialize(tagged, "sorted-rows")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

@@ -159,7 +159,6 @@ def score_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = scores.score_lines(roster_join_scores(spark, tables_dir))
     ordered = with_position(lines, [F.desc("score"), F.asc("name"), F.asc("id")])
     folder = run_dir(spark, "score-report")
-    # The positioned rows keep the range partitioning of the sort, so a local sort per
-    # partition is enough for the files, read in name order, to follow the positions.
-    text_sink.write_lines(ordered.sortWithinPartitions("position").select("value"), folder)
+    # A range-partitioned sort on the position: part files, taken in name order, follow it.
+    text_sink.write_lines(ordered.orderBy("position").select("value"), folder)
     return ordered.select("position", "value")

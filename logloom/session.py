@@ -1,6 +1,6 @@
 """Where jobs write their files, and lineage cuts.
 
-Jobs that write (sinks, quarantine folders, checkpoints, streaming state) put their output
+Jobs that write (sinks, quarantine folders, materialised tables, streaming state) put their output
 under the shared folder named by ``spark.checkpoint.dir``, which on a cluster must be storage
 every executor can reach. Each run takes a fresh sub-folder, so nothing is ever overwritten
 or removed. Only a local session without that setting gets a fresh local folder.
@@ -40,7 +40,10 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/logloom/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a parquet table in a new folder under the shared work folder and
+    return that table: later reads see exactly these rows, and a lost executor re-reads
+    files instead of recomputing the plan."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
