@@ -49,11 +49,28 @@ def day_traffic(lines: DataFrame) -> DataFrame:
     return traffic.bytes_by_ip_sql(parsed)
 
 
-def traffic_by_ip(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, root: str = LOG_ROOT) -> DataFrame:
+def day_totals(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, root: str = LOG_ROOT) -> DataFrame:
     """``ip, sum``: body bytes per client IP for one day folder, largest first, then by IP."""
     return day_traffic(day_lines(spark, tables_dir, day, root))
 
 
+def traffic_by_ip(
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, target: str | None = None, root: str = LOG_ROOT
+) -> DataFrame:
+    """The flagship job for one day folder: count the rejected lines by reason, total the body
+    bytes per client IP, and store the totals exactly once in the traffic table ``target``
+    (by default a new copy of ``upflow``). Returns the stored ``ip, sum`` rows, largest first.
+
+    The reject counts are written next to the export, in ``<target>_rejected``.
+    """
+    if target is None:
+        target = _seeded_table(spark, tables_dir, "upflow")
+    lines = day_lines(spark, tables_dir, day, root)
+    rejected = logs.access_log_rejects(lines).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    rejected.write.mode("overwrite").parquet(f"{target.rstrip('/')}_rejected")
+    return export_day_traffic(lines, target, day_folder(day).replace("/", "-"))
+
+
 def export_day_traffic(lines: DataFrame, target: str, key: str | None = None) -> DataFrame:
     """Compute a day's totals and store them in the traffic folder ``target``.
 
@@ -166,7 +183,7 @@ def traffic_top_ips(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
 
 def traffic_report_lines(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Write ``ip: sum`` report lines of one day to a folder; return the lines read back."""
-    totals = traffic_by_ip(spark, tables_dir, day)
+    totals = day_totals(spark, tables_dir, day)
     path = run_dir(spark, "traffic-report")
     text_sink.write_lines(totals.select(text_sink.report_line("{}: {}", "ip", "sum")), path)
     return text_sink.read_lines(spark, path)
