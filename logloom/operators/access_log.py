@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from logloom.functions.numbers import is_whole_number, whole_long
 from logloom.functions.stamps import stamp_date_text, stamp_epoch_millis
 from logloom.functions.tokens import space_tokens
-from logloom.sources.binding import FieldList, bind_fields
+from logloom.sources.binding import FieldList, as_struct_type, bind_fields
 from logloom.sources.text import folder_day
 
 IP, STAMP, URL, BYTES = 0, 3, 6, 9
@@ -93,6 +93,21 @@ def parse_access_log(
     return staged.where(reason.isNull()).select(*carry, *bound)
 
 
+def tag_access_log(
+    lines: DataFrame, fields: FieldList = LOG_FIELDS, positions: list[int] | None = None, line: str = "line"
+) -> DataFrame:
+    """Every line with its parsed fields (null when it does not parse), the raw ``line`` and
+    the ``reason`` (null when it parses): the input of a one-pass parse and quarantine."""
+    positions = positions if positions is not None else LOG_POSITIONS
+    tok = F.col("_tokens")
+    staged = with_tokens(lines, line).withColumn("reason", reject_reason(tok))
+    ok = F.col("reason").isNull()
+    schema = as_struct_type(fields)
+    bound = bind_fields(tok, schema, positions, converters={"date": stamp_date_text}, trim=False)
+    kept = [F.when(ok, value).alias(f.name) for value, f in zip(bound, schema.fields)]
+    return staged.select(*_carry(lines, line), *kept, F.when(~ok, F.col(line)).alias(line), "reason")
+
+
 def access_log_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     """The lines :func:`parse_access_log` does not keep, each with its ``reason``."""
     staged = with_tokens(lines, line)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logloom.operators import access_log as logs
 from logloom.operators import traffic
 from logloom.session import run_dir
+from logloom.sinks import quarantine
 from logloom.sinks import text as text_sink
 from logloom.sinks import traffic_table
 from logloom.sources.tables import read_table
@@ -192,17 +193,32 @@ def traffic_report_lines(spark: SparkSession, tables_dir: str, day: str = DEFAUL
 # --- parsing and cleaning -----------------------------------------------------------------
 
 
+PARSED_COLUMNS = ["file", "byte_offset", "ip", "date", "url", "upflow"]
+REJECT_COLUMNS = ["file", "byte_offset", "line", "reason"]
+
+
+def parse_with_quarantine(spark: SparkSession, tables_dir: str) -> str:
+    """Parse every access-log line once and write the parsed table and the quarantined lines
+    (with their reason) together under a new folder; returns the folder."""
+    folder = run_dir(spark, "access-log-parsed")
+    quarantine.write_with_quarantine(logs.tag_access_log(access_lines(spark, tables_dir)), folder)
+    return folder
+
+
 def access_log_parse(spark: SparkSession, tables_dir: str, on_malformed: str = "drop") -> DataFrame:
-    """``file, byte_offset, ip, date, url, upflow`` for every line that parses."""
-    return logs.parse_access_log(access_lines(spark, tables_dir), on_malformed=on_malformed)
+    """``file, byte_offset, ip, date, url, upflow`` for every line that parses.
+
+    The rejected lines go to the quarantine part of the same write. With
+    ``on_malformed="fail"`` the first malformed line fails the job instead.
+    """
+    if on_malformed == "fail":
+        return logs.parse_access_log(access_lines(spark, tables_dir), on_malformed="fail")
+    return quarantine.read_kept(spark, parse_with_quarantine(spark, tables_dir), PARSED_COLUMNS)
 
 
 def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the lines that do not parse, with their reason, to a quarantine folder; return them."""
-    rejects = logs.access_log_rejects(access_lines(spark, tables_dir))
-    path = run_dir(spark, "access-log-quarantine")
-    rejects.select("file", "byte_offset", "line", "reason").write.parquet(path)
-    return spark.read.parquet(path)
+    """The lines that do not parse, with their reason, from the quarantine folder."""
+    return quarantine.read_rejected(spark, parse_with_quarantine(spark, tables_dir), REJECT_COLUMNS)
 
 
 def access_log_day_lines(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

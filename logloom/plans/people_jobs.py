@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import people
 from logloom.session import run_dir
+from logloom.sinks import quarantine
 from logloom.sinks import text as text_sink
 from logloom.sources.tables import read_table
 from logloom.sources.text import read_text_lines
@@ -21,11 +22,24 @@ def people_from_files(spark: SparkSession, path: str) -> DataFrame:
     return people.load_people(read_text_lines(spark, path))
 
 
-def people_json_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``id, name, age`` of every object line."""
+def load_with_quarantine(spark: SparkSession, tables_dir: str) -> str:
+    """Read every JSON line once and write the people records and the malformed lines
+    together under a new folder (blank lines are skipped); returns the folder."""
+    folder = run_dir(spark, "people-parsed")
+    quarantine.write_with_quarantine(people.tag_people(json_lines(spark, tables_dir)), folder)
+    return folder
+
+
+def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.load_people(json_lines(spark, tables_dir))
 
 
+def people_json_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, name, age`` of every object line; malformed lines go to the quarantine part of
+    the same write."""
+    return quarantine.read_kept(spark, load_with_quarantine(spark, tables_dir), ["id", "name", "age"])
+
+
 def people_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``position, field, type`` of the schema inferred from the object lines."""
     lines = people.classify_lines(json_lines(spark, tables_dir))
@@ -35,36 +49,34 @@ def people_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def people_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return people.names(people_json_load(spark, tables_dir))
+    return people.names(_loaded(spark, tables_dir))
 
 
 def people_next_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return people.next_ages(people_json_load(spark, tables_dir))
+    return people.next_ages(_loaded(spark, tables_dir))
 
 
 def people_over_18(spark: SparkSession, tables_dir: str, threshold: int = 18) -> DataFrame:
-    return people.older_than(people_json_load(spark, tables_dir), threshold)
+    return people.older_than(_loaded(spark, tables_dir), threshold)
 
 
 def people_count_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return people.count_by_age(people_json_load(spark, tables_dir))
+    return people.count_by_age(_loaded(spark, tables_dir))
 
 
 def people_json_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the malformed lines to a quarantine folder; return them read back."""
-    folder = run_dir(spark, "people-quarantine")
-    people.json_rejects(json_lines(spark, tables_dir)).write.parquet(folder)
-    return spark.read.parquet(folder)
+    """The malformed lines, from the quarantine folder."""
+    return quarantine.read_rejected(spark, load_with_quarantine(spark, tables_dir), ["value"])
 
 
 def people_first_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return people.first_rows(people_json_load(spark, tables_dir), n)
+    return people.first_rows(_loaded(spark, tables_dir), n)
 
 
 def people_to_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``id,age,name`` lines (nulls empty, nothing quoted); return them read back."""
     folder = run_dir(spark, "people-delimited")
-    rows = people_json_load(spark, tables_dir).select(text_sink.delimited_line("id", "age", "name"))
+    rows = _loaded(spark, tables_dir).select(text_sink.delimited_line("id", "age", "name"))
     text_sink.write_lines(rows, folder)
     return text_sink.read_lines(spark, folder)
 

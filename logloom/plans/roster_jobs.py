@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logloom.operators import roster, scores
 from logloom.operators.ordering import with_position
 from logloom.session import run_dir
+from logloom.sinks import quarantine
 from logloom.sinks import text as text_sink
 from logloom.sources.tables import read_table
 from logloom.sources.text import read_text_lines
@@ -29,16 +30,27 @@ def score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- roster -----------------------------------------------------------------------------
 
 
-def roster_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``id, name, age`` of every roster line that parses."""
+def load_with_quarantine(spark: SparkSession, tables_dir: str) -> str:
+    """Parse every roster line once and write the records and the rejected lines (with their
+    reason) together under a new folder; returns the folder."""
+    folder = run_dir(spark, "roster-parsed")
+    quarantine.write_with_quarantine(roster.tag_roster(roster_lines(spark, tables_dir)), folder)
+    return folder
+
+
+def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster.load_roster(roster_lines(spark, tables_dir))
 
 
+def roster_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, name, age`` of every roster line that parses; the others go to the quarantine
+    part of the same write."""
+    return quarantine.read_kept(spark, load_with_quarantine(spark, tables_dir), ["id", "name", "age"])
+
+
 def roster_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the lines that do not parse, with their reason, to a quarantine folder; return them."""
-    folder = run_dir(spark, "roster-quarantine")
-    roster.roster_rejects(roster_lines(spark, tables_dir)).write.parquet(folder)
-    return spark.read.parquet(folder)
+    """The lines that do not parse, with their reason, from the quarantine folder."""
+    return quarantine.read_rejected(spark, load_with_quarantine(spark, tables_dir), ["value", "reason"])
 
 
 def roster_runtime_schema(
@@ -50,7 +62,7 @@ def roster_runtime_schema(
 
 def roster_class_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded roster rows with the schema of the record class: columns ``age, id, name``."""
-    return roster.apply_record_schema(roster_load(spark, tables_dir), roster.Student)
+    return roster.apply_record_schema(_loaded(spark, tables_dir), roster.Student)
 
 
 def students_aged_at_most(records: DataFrame, limit: int = 18) -> DataFrame:
@@ -64,10 +76,11 @@ def students_aged_at_most(records: DataFrame, limit: int = 18) -> DataFrame:
 def roster_by_age(spark: SparkSession, tables_dir: str, limit: int = 18) -> DataFrame:
     """``id, name, age`` of the roster records aged ``limit`` or under.
 
-    Lines become records with the class-derived schema, are queried as a SQL view, and the
-    result rows are turned back into records by field name.
+    Lines become records with the class-derived schema (the lines that do not parse go to a
+    quarantine folder in the same pass), are queried as a SQL view, and the result rows are
+    turned back into records by field name.
     """
-    records = roster_class_schema(spark, tables_dir)
+    records = roster.apply_record_schema(roster_load(spark, tables_dir), roster.Student)
     young = students_aged_at_most(records, limit)
     return roster.as_records(young).select("student.*")
 
@@ -91,7 +104,7 @@ def roster_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_sorted_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``position, id, name, age``: all records, oldest first, written to a folder and read back."""
-    rows = roster_load(spark, tables_dir)
+    rows = _loaded(spark, tables_dir)
     ordered = with_position(rows, [F.desc("age"), F.asc("id"), F.asc("name")])
     folder = run_dir(spark, "roster-sorted")
     ordered.write.parquet(folder)
@@ -135,7 +148,7 @@ def scores_sorted_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_join_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.join_roster(roster_load(spark, tables_dir), score_rows(spark, tables_dir))
+    return scores.join_roster(_loaded(spark, tables_dir), score_rows(spark, tables_dir))
 
 
 def class_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +156,7 @@ def class_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_score_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.student_totals(roster_load(spark, tables_dir), score_rows(spark, tables_dir))
+    return scores.student_totals(_loaded(spark, tables_dir), score_rows(spark, tables_dir))
 
 
 def top_classes_by_total(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

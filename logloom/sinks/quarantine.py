@@ -1,0 +1,37 @@
+"""Writing parsed rows and the input that failed to parse in one pass.
+
+A tagged DataFrame carries the parsed columns (null on failed rows), the raw input and a
+``reason`` (null on kept rows). :func:`write_with_quarantine` writes it once, partitioned by
+``outcome`` (``kept`` or ``rejected``), so the input is read and parsed a single time and both
+results commit together. :func:`read_kept` and :func:`read_rejected` read the two parts back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+OUTCOME = "outcome"
+KEPT = "kept"
+REJECTED = "rejected"
+
+
+def write_with_quarantine(tagged: DataFrame, path: str, reason: str = "reason") -> str:
+    """Write ``tagged`` under ``path`` split into ``outcome=kept`` and ``outcome=rejected``."""
+    outcome = F.when(F.col(reason).isNull(), F.lit(KEPT)).otherwise(F.lit(REJECTED))
+    tagged.withColumn(OUTCOME, outcome).write.partitionBy(OUTCOME).parquet(path)
+    return path
+
+
+def _part(spark: SparkSession, path: str, which: str, columns: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(path).where(F.col(OUTCOME) == which).select(*columns)
+
+
+def read_kept(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    return _part(spark, path, KEPT, columns)
+
+
+def read_rejected(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    return _part(spark, path, REJECTED, columns)

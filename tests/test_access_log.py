@@ -231,3 +231,14 @@ def test_day_range_export_skips_days_already_exported(spark, scratch, lines):
     jobs.export_day_range(lines, "2021/11/22", "2021/11/24", target)
     assert _rows(traffic_table.read_loads(spark, target).select("load", "ip", "sum")) == first
     assert traffic_table.exported_loads(spark, target) == {"2021-11-22", "2021-11-23"}
+
+
+def test_one_pass_quarantine_matches_separate_operators(spark, scratch, lines):
+    from logloom.sinks import quarantine
+
+    folder = os.path.join(scratch, "parsed")
+    quarantine.write_with_quarantine(logs.tag_access_log(lines), folder)
+    kept = quarantine.read_kept(spark, folder, ["file", "byte_offset", "ip", "date", "url", "upflow"])
+    rejected = quarantine.read_rejected(spark, folder, ["file", "byte_offset", "line", "reason"])
+    assert _rows(kept) == _rows(logs.parse_access_log(lines))
+    assert _rows(rejected) == _rows(logs.access_log_rejects(lines))

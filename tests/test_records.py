@@ -203,3 +203,24 @@ def test_roster_and_people_from_files(spark, scratch):
     with open(os.path.join(people_dir, "p.json"), "w", encoding="utf-8") as out:
         out.write("\n".join(JSON_LINES) + "\n")
     assert people_jobs.people_from_files(spark, people_dir).count() == 8
+
+
+def test_one_pass_quarantine_for_roster_and_people(spark, scratch):
+    from logloom.sinks import quarantine
+
+    lines = _lines(spark, ROSTER)
+    folder = os.path.join(scratch, "roster")
+    quarantine.write_with_quarantine(roster.tag_roster(lines), folder)
+    assert sorted(map(tuple, quarantine.read_kept(spark, folder, ["id", "name", "age"]).collect())) == sorted(
+        map(tuple, roster.load_roster(lines).collect())
+    )
+    assert sorted(map(tuple, quarantine.read_rejected(spark, folder, ["value", "reason"]).collect())) == sorted(
+        map(tuple, roster.roster_rejects(lines).collect())
+    )
+    json_lines = _lines(spark, JSON_LINES)
+    folder = os.path.join(scratch, "people")
+    quarantine.write_with_quarantine(people.tag_people(json_lines), folder)
+    kept = quarantine.read_kept(spark, folder, ["id", "name", "age"]).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(map(tuple, people.load_people(json_lines).collect()), key=str)
+    rejected = sorted(r.value for r in quarantine.read_rejected(spark, folder, ["value"]).collect())
+    assert rejected == sorted(r.value for r in people.json_rejects(json_lines).collect())
