@@ -51,12 +51,29 @@ def text_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.option("lineSep", "\n").text(source)
 
 
-def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def _run(
+    writer,
+    available_now: bool,
+    processing_time: str | None,
+    state_partitions: int | None = None,
+    spark: SparkSession | None = None,
+) -> StreamingQuery:
+    """Start ``writer``. ``state_partitions`` fixes the number of state partitions of a new
+    stateful query (it is read once, when the query first starts, and kept in its checkpoint);
+    the session setting is restored right after the start."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 # --- cleaned lines --------------------------------------------------------------------------
@@ -82,7 +99,12 @@ def _changelog_writer(out: str):
 
 
 def start_running_totals(
-    totals: DataFrame, out: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    totals: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode, logging each batch's changed rows."""
     writer = (
@@ -90,7 +112,7 @@ def start_running_totals(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_changelog_writer(out))
     )
-    return _run(writer, available_now, processing_time)
+    return _run(writer, available_now, processing_time, state_partitions, totals.sparkSession)
 
 
 def read_running_totals(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -107,6 +129,7 @@ def start_traffic_by_ip(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Running ``ip, sum, lines`` totals over incoming log lines; rejected lines, with their
     reason, go to ``rejects_out``. Returns the totals query and the rejects query."""
@@ -114,7 +137,9 @@ def start_traffic_by_ip(
     totals = parsed.groupBy("ip").agg(
         F.sum("upflow").cast("bigint").alias("sum"), F.count(F.lit(1)).alias("lines")
     )
-    q_totals = start_running_totals(totals, out, f"{checkpoint}/totals", available_now, processing_time)
+    q_totals = start_running_totals(
+        totals, out, f"{checkpoint}/totals", available_now, processing_time, state_partitions
+    )
     rejects = logs.access_log_rejects(lines)
     writer = (
         rejects.writeStream.format("parquet")
@@ -130,11 +155,16 @@ def read_traffic_by_ip(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_word_count(
-    lines: DataFrame, out: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running ``word, count`` totals over incoming text lines."""
     counts = words.word_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return start_running_totals(counts, out, checkpoint, available_now, processing_time)
+    return start_running_totals(counts, out, checkpoint, available_now, processing_time, state_partitions)
 
 
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
@@ -175,6 +205,7 @@ def start_late_day_totals(
     allowed_days: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Per (stamped day, IP) totals that accept lines up to ``allowed_days`` late.
 
@@ -198,7 +229,7 @@ def start_late_day_totals(
         .option("path", out)
         .outputMode("append")
     )
-    q_totals = _run(writer, available_now, processing_time)
+    q_totals = _run(writer, available_now, processing_time, state_partitions, lines.sparkSession)
     late_writer = (
         late.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/late")
