@@ -81,18 +81,19 @@ def people_to_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_sink.read_lines(spark, folder)
 
 
-def people_json_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The JSON report: writes the inferred schema, all names, names with age plus one, people
-    older than 18 and the malformed lines to folders under one run folder, and returns the
-    count per age.
+def people_report(lines: DataFrame, out: str) -> DataFrame:
+    """The JSON report over a DataFrame of JSON Lines lines (``value``): writes the object
+    lines, the malformed lines, the inferred schema, all names, names with age plus one,
+    people older than 18 and the count per age to folders under ``out``; returns the count
+    per age read back.
 
     The object lines are written once; schema inference and every answer read that folder,
     and the malformed lines come from the same classification of the input.
     """
-    out = run_dir(spark, "people-report")
-    lines = people.classify_lines(json_lines(spark, tables_dir))
-    text_sink.write_lines(lines.where(F.col("kind") == people.OBJECT).select("value"), f"{out}/objects")
-    lines.where(F.col("kind") == people.MALFORMED).select("value").write.parquet(f"{out}/malformed")
+    spark = lines.sparkSession
+    kinds = people.classify_lines(lines)
+    text_sink.write_lines(kinds.where(F.col("kind") == people.OBJECT).select("value"), f"{out}/objects")
+    kinds.where(F.col("kind") == people.MALFORMED).select("value").write.parquet(f"{out}/malformed")
     objects = text_sink.read_lines(spark, f"{out}/objects")
     schema = people.infer_object_schema(spark, f"{out}/objects")
     people.schema_rows(spark, schema).write.parquet(f"{out}/schema")
@@ -102,3 +103,8 @@ def people_json_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     people.older_than(loaded, 18).write.parquet(f"{out}/over_18")
     people.count_by_age(loaded).write.parquet(f"{out}/count_by_age")
     return spark.read.parquet(f"{out}/count_by_age")
+
+
+def people_json_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON report over the ``people_json`` table, written under a new run folder."""
+    return people_report(json_lines(spark, tables_dir), run_dir(spark, "people-report"))
