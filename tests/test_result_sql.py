@@ -83,3 +83,54 @@ def test_job_matches_result_sql(spark, data_root, scale, name):
     tables = os.path.join(data_root, scale)
     problem = sql_check.diff(job(spark, tables), tables, sql, ordered)
     assert problem is None, f"{name} at {scale}: {problem}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_roster_records_hold_the_roster_rows(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    records = R.roster_records(spark, tables)
+    assert records.schema.simpleString() == "struct<student:struct<id:int,name:string,age:int>>"
+    flat = records.select("student.id", "student.name", "student.age")
+    assert sql_check.diff(flat, tables, RS.ROSTER_BY_AGE) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_people_schema_covers_every_top_level_key(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    keys_sql = PS.PEOPLE_ROWS.replace("people AS (", "unused AS (") + """
+    SELECT DISTINCT unnest(json_keys(value)) AS field FROM kinds WHERE kind = 'object'"""
+    expected = sorted(r[0] for r in sql_check.rows_of_sql(tables, keys_sql)[1])
+    got = P.people_json_schema(spark, tables).collect()
+    assert [r.field for r in got] == expected
+    assert [r.position for r in got] == list(range(1, len(expected) + 1))
+
+
+def _scalar_type(kinds: set[str]) -> str | None:
+    kinds = kinds - {"NULL"}
+    if kinds & {"OBJECT", "ARRAY"}:
+        return None if kinds <= {"OBJECT"} or kinds <= {"ARRAY"} else "string"
+    if not kinds:
+        return "string"
+    if kinds <= {"BIGINT", "UBIGINT"}:
+        return "bigint"
+    if kinds <= {"BIGINT", "UBIGINT", "DOUBLE"}:
+        return "double"
+    if kinds == {"VARCHAR"}:
+        return "string"
+    if kinds == {"BOOLEAN"}:
+        return "boolean"
+    return "string"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_people_schema_scalar_types(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    sql = PS.PEOPLE_ROWS.replace("people AS (", "unused AS (") + """,
+    pairs AS (SELECT unnest(json_keys(value)) AS k, value FROM kinds WHERE kind = 'object')
+    SELECT k, list(DISTINCT json_type(value, '$."' || k || '"')) FROM pairs GROUP BY k"""
+    kinds = {k: set(t) for k, t in sql_check.rows_of_sql(tables, sql)[1]}
+    got = {r.field: r.type for r in P.people_json_schema(spark, tables).collect()}
+    for key, seen in kinds.items():
+        expected = _scalar_type(seen)
+        if expected is not None:
+            assert got[key] == expected, (key, seen)
