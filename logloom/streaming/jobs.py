@@ -206,12 +206,14 @@ def start_late_day_totals(
     available_now: bool = True,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    arrival_slack_days: int = 0,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Per (stamped day, IP) totals that accept lines up to ``allowed_days`` late.
 
-    Files must arrive in the order of their day folders. The event time of a line is the
-    earlier of its stamped day and its folder day, and the watermark trails the latest event
-    time by ``allowed_days`` + 1 days: every line the lateness rule accepts is at or after the
+    Files must arrive in the order of their day folders, or at most ``arrival_slack_days``
+    folders out of order. The event time of a line is the earlier of its stamped day and its
+    folder day, and the watermark trails the latest event time by ``allowed_days`` + 1 +
+    ``arrival_slack_days`` days: every line the lateness rule accepts is at or after the
     watermark, so Spark never drops it, and a day's groups are written once the watermark has
     passed them. Lines rejected by the rule are written to ``late_out``.
     """
@@ -219,7 +221,7 @@ def start_late_day_totals(
     event = F.least(_day_ts(F.col("date")), _day_ts(F.col("folder_day")))
     totals = (
         accepted.withColumn("event_day", event)
-        .withWatermark("event_day", f"{allowed_days + 1} days")
+        .withWatermark("event_day", f"{allowed_days + 1 + arrival_slack_days} days")
         .groupBy("event_day", "date", "ip")
         .agg(F.sum("upflow").cast("bigint").alias("sum"), F.count(F.lit(1)).alias("lines"))
     )
