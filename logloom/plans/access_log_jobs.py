@@ -37,6 +37,26 @@ def day_lines(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, root
     return access_lines(spark, tables_dir).where(in_day_folder("file", root, day))
 
 
+def partition_log_by_day(spark: SparkSession, tables_dir: str, out: str) -> str:
+    """Re-lay the log table out as ``<out>/day=yyyy-MM-dd/`` (day of the file's folder).
+
+    Daily jobs then read one day's files only: a filter on ``day`` is a partition filter,
+    applied to the file listing before any file is opened. Rows are shuffled by day and file
+    so that each task writes the files of a few day folders instead of every day.
+    """
+    lines = access_lines(spark, tables_dir)
+    day = F.translate(folder_day(F.col("file")), "/", "-")
+    lines.withColumn("day", day).repartition("day", "file").write.partitionBy("day").parquet(out)
+    return out
+
+
+def partitioned_day_lines(spark: SparkSession, path: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """``file, byte_offset, line`` of one day from a table written by :func:`partition_log_by_day`."""
+    table = spark.read.schema("file string, byte_offset bigint, line string, day string").parquet(path)
+    wanted = day_folder(day).replace("/", "-")
+    return table.where(F.col("day") == wanted).select("file", "byte_offset", "line")
+
+
 # --- the flagship export -------------------------------------------------------------------
 
 
