@@ -242,3 +242,22 @@ def test_one_pass_quarantine_matches_separate_operators(spark, scratch, lines):
     rejected = quarantine.read_rejected(spark, folder, ["file", "byte_offset", "line", "reason"])
     assert _rows(kept) == _rows(logs.parse_access_log(lines))
     assert _rows(rejected) == _rows(logs.access_log_rejects(lines))
+
+
+def test_jdbc_append_is_batched_and_typed(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    calls = []
+
+    def capture(self, url, table, mode=None, properties=None):
+        calls.append((url, table, mode, dict(properties), self._df.rdd.getNumPartitions(), self._df.dtypes))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", capture)
+    totals = spark.createDataFrame([("1.1.1.1", 5)], "ip string, sum int").repartition(6)
+    # A made-up connection address; nothing connects to it.
+    traffic_table.append_jdbc(totals, "jdbc:example://db/stats", "upflow", {"user": "u"}, batch_size=500, max_connections=2)
+    url, table, mode, props, partitions, dtypes = calls[0]
+    assert (url, table, mode) == ("jdbc:example://db/stats", "upflow", "append")
+    assert props["batchsize"] == "500" and props["user"] == "u"
+    assert "sum BIGINT" in props["createTableColumnTypes"]
+    assert partitions <= 2 and dtypes == [("ip", "string"), ("sum", "bigint")]

@@ -224,3 +224,13 @@ def test_one_pass_quarantine_for_roster_and_people(spark, scratch):
     assert sorted(map(tuple, kept), key=str) == sorted(map(tuple, people.load_people(json_lines).collect()), key=str)
     rejected = sorted(r.value for r in quarantine.read_rejected(spark, folder, ["value"]).collect())
     assert rejected == sorted(r.value for r in people.json_rejects(json_lines).collect())
+
+
+def test_runtime_schema_from_struct_type(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("code", T.LongType()), T.StructField("label", T.StringType())])
+    lines = _lines(spark, ["12, x", "9999999999,y,z", "bad"])
+    bound = roster.bind_runtime_schema(lines, schema)
+    assert bound.schema.simpleString() == "struct<code:bigint,label:string>"
+    assert [tuple(r) for r in bound.collect()] == [(12, " x"), (9999999999, "y"), (None, None)]
