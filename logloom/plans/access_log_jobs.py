@@ -27,14 +27,35 @@ LOG_ROOT = "weblogs"
 DEFAULT_DAY = "2021/11/22"
 
 
+LINE_COLUMNS = ["file", "byte_offset", "line"]
+
+
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the access log: ``file, byte_offset, line``."""
-    return read_table(spark, tables_dir, "access_log")
+    return read_table(spark, tables_dir, "access_log").select(*LINE_COLUMNS)
+
+
+def _days_filter(table: DataFrame, days: list[str], root: str):
+    """A filter selecting the lines of the given day folders.
+
+    On a table partitioned by ``day`` (see :func:`partition_log_by_day`) the filter is on the
+    partition column, so only those days' folders are listed; otherwise it tests the path,
+    pushing a prefix filter to the scan when there is a single day.
+    """
+    if "day" in table.columns:
+        day_type = table.schema["day"].dataType
+        keys = [F.lit(day_folder(d).replace("/", "-")).cast(day_type) for d in days]
+        return F.col("day").isin(*keys) & (folder_day(F.col("file")).isin(*[day_folder(d) for d in days]))
+    if len(days) == 1:
+        return in_day_folder("file", root, days[0])
+    prefix = f"{root.rstrip('/')}/"
+    return F.col("file").startswith(prefix) & folder_day(F.col("file")).isin(*[day_folder(d) for d in days])
 
 
 def day_lines(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, root: str = LOG_ROOT) -> DataFrame:
     """Lines filed directly in ``<root>/<day>/``."""
-    return access_lines(spark, tables_dir).where(in_day_folder("file", root, day))
+    table = read_table(spark, tables_dir, "access_log")
+    return table.where(_days_filter(table, [day], root)).select(*LINE_COLUMNS)
 
 
 def partition_log_by_day(spark: SparkSession, tables_dir: str, out: str) -> str:
@@ -191,7 +212,8 @@ def traffic_day_range(
 ) -> DataFrame:
     """``day, ip, sum`` of the per-day exports from ``first`` to ``last``, read from the table."""
     target = run_dir(spark, "upflow-days")
-    lines = access_lines(spark, tables_dir).where(F.col("file").startswith(f"{LOG_ROOT}/"))
+    table = read_table(spark, tables_dir, "access_log")
+    lines = table.where(_days_filter(table, _days(first, last), LOG_ROOT)).select(*LINE_COLUMNS)
     keys = export_day_range(lines, first, last, target)
     stored = traffic_table.read_loads(spark, target).where(F.col(traffic_table.LOAD).isin(keys))
     return stored.select(F.translate(traffic_table.LOAD, "-", "/").alias("day"), "ip", "sum")
