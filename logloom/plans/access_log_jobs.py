@@ -62,12 +62,14 @@ def partition_log_by_day(spark: SparkSession, tables_dir: str, out: str) -> str:
     """Re-lay the log table out as ``<out>/day=yyyy-MM-dd/`` (day of the file's folder).
 
     Daily jobs then read one day's files only: a filter on ``day`` is a partition filter,
-    applied to the file listing before any file is opened. Rows are shuffled by day and file
-    so that each task writes the files of a few day folders instead of every day.
+    applied to the file listing before any file is opened. Rows are range-partitioned on
+    (day, file, byte_offset): each task writes a contiguous stretch of a few day folders, and
+    a very large file is split over several tasks instead of landing on one.
     """
     lines = access_lines(spark, tables_dir)
     day = F.translate(folder_day(F.col("file")), "/", "-")
-    lines.withColumn("day", day).repartition("day", "file").write.partitionBy("day").parquet(out)
+    laid_out = lines.withColumn("day", day).repartitionByRange("day", "file", "byte_offset")
+    laid_out.write.partitionBy("day").parquet(out)
     return out
 
 
