@@ -21,8 +21,13 @@ from logloom.session import materialize
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based bigint ``name`` giving each row's place in ``order``."""
-    tagged = df.orderBy(*order).select(
+    """Add a 1-based bigint ``name`` giving each row's place in ``order``.
+
+    Rows equal in every ``order`` column are interchangeable; a last tie-breaker taken from the
+    input position spreads many copies of one row over several ranges instead of one task.
+    """
+    tie = F.monotonically_increasing_id().alias("_tie")
+    tagged = df.select("*", tie).orderBy(*order, F.col("_tie")).drop("_tie").select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row_id"),
