@@ -97,11 +97,15 @@ def people_report(lines: DataFrame, out: str) -> DataFrame:
     objects = text_sink.read_lines(spark, f"{out}/objects")
     schema = people.infer_object_schema(spark, f"{out}/objects")
     people.schema_rows(spark, schema).write.parquet(f"{out}/schema")
-    loaded = people.load_people(objects)
-    people.names(loaded).write.parquet(f"{out}/names")
-    people.next_ages(loaded).write.parquet(f"{out}/next_age")
-    people.older_than(loaded, 18).write.parquet(f"{out}/over_18")
-    people.count_by_age(loaded).write.parquet(f"{out}/count_by_age")
+    # The four answers share the parsed records; they stay cached only while they are written.
+    loaded = people.load_people(objects).cache()
+    try:
+        people.names(loaded).write.parquet(f"{out}/names")
+        people.next_ages(loaded).write.parquet(f"{out}/next_age")
+        people.older_than(loaded, 18).write.parquet(f"{out}/over_18")
+        people.count_by_age(loaded).write.parquet(f"{out}/count_by_age")
+    finally:
+        loaded.unpersist()
     return spark.read.parquet(f"{out}/count_by_age")
 
 
