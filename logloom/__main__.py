@@ -100,8 +100,10 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    args = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(args)  # usage errors and --help before any Spark start-up
     spark = SparkSession.builder.appName("logloom").getOrCreate()
-    print(json.dumps(run(spark, sys.argv[1:] if argv is None else argv)))
+    print(json.dumps(run(spark, args)))
 
 
 if __name__ == "__main__":
