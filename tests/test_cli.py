@@ -56,3 +56,14 @@ def test_word_count_roster_and_people(spark, scratch):
     result = run(spark, ["people-report", "--input", os.path.join(scratch, "people"), "--output", os.path.join(scratch, "rep")])
     assert result["ages"] == 1
     assert spark.read.parquet(os.path.join(scratch, "rep/malformed")).count() == 1
+
+
+def test_usage_errors_exit_before_spark_starts():
+    import pytest
+
+    from logloom.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["no-such-command"])
+    with pytest.raises(SystemExit):
+        main(["traffic-export", "--day", "2021/11/22"])
