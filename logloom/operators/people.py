@@ -73,9 +73,17 @@ def infer_object_schema(spark: SparkSession, object_lines_path: str) -> T.Struct
     """Spark's JSON schema inference over a folder of object lines.
 
     Whole numbers give bigint, any fraction or exponent double, text string, mixed kinds
-    string, only nulls string; arrays and objects recurse, struct fields in name order.
+    string, only nulls string; arrays and objects recurse, struct fields in name order. Keys
+    are case-sensitive (``Name`` and ``name`` are two fields), so inference runs with case
+    sensitivity on and the session setting is restored afterwards.
     """
-    return spark.read.option("samplingRatio", "1.0").json(object_lines_path).schema
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        return spark.read.option("samplingRatio", "1.0").json(object_lines_path).schema
+    finally:
+        spark.conf.set(key, before)
 
 
 def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

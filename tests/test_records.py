@@ -234,3 +234,12 @@ def test_runtime_schema_from_struct_type(spark):
     bound = roster.bind_runtime_schema(lines, schema)
     assert bound.schema.simpleString() == "struct<code:bigint,label:string>"
     assert [tuple(r) for r in bound.collect()] == [(12, " x"), (9999999999, "y"), (None, None)]
+
+
+def test_schema_keys_are_case_sensitive(spark, scratch):
+    path = os.path.join(scratch, "cased")
+    # Made-up object lines whose keys differ only in case.
+    _lines(spark, ['{"name": "a", "Name": 1}', '{"name": "b"}']).write.text(path)
+    rows = [tuple(r) for r in people.schema_rows(spark, people.infer_object_schema(spark, path)).collect()]
+    assert rows == [(1, "Name", "bigint"), (2, "name", "string")]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
