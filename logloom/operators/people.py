@@ -22,12 +22,26 @@ _PEOPLE_JSON = "id bigint, name variant, age bigint"
 _EDGE_SPACE = r"^\s+|\s+\z"
 
 
+# Spark's JSON reader, held to standard JSON: no single quotes, no NaN or Infinity.
+_STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
 def line_kind(value: Column) -> Column:
-    """``object``, ``blank`` or ``malformed`` for one JSON Lines line."""
+    """``object``, ``blank`` or ``malformed`` for one JSON Lines line.
+
+    A line holds an object when, trimmed, it starts with ``{`` and ends with ``}`` and parses:
+    as VARIANT, or, for objects that repeat a key (which VARIANT refuses), with Spark's JSON
+    reader held to standard JSON. The second parse only runs for lines the first refuses.
+    """
     trimmed = F.regexp_replace(value, _EDGE_SPACE, "")
-    is_object = (
-        trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(value).isNotNull()
-    )
+    reader = F.from_json(value, "_probe string, _corrupt_record string", _STRICT_JSON)
+    parses = F.try_parse_json(value).isNotNull() | reader["_corrupt_record"].isNull()
+    is_object = trimmed.startswith("{") & trimmed.endswith("}") & parses
     return F.when(trimmed == "", F.lit(BLANK)).when(is_object, F.lit(OBJECT)).otherwise(F.lit(MALFORMED))
 
 

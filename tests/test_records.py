@@ -243,3 +243,15 @@ def test_schema_keys_are_case_sensitive(spark, scratch):
     rows = [tuple(r) for r in people.schema_rows(spark, people.infer_object_schema(spark, path)).collect()]
     assert rows == [(1, "Name", "bigint"), (2, "name", "string")]
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_object_with_a_repeated_key_is_an_object(spark):
+    # Made-up lines: a repeated key, and JSON extensions that standard JSON does not allow.
+    lines = _lines(spark, ['{"id": 1, "id": 2, "age": 5}', "{'id': 3}", '{"id": 4, "age": NaN}'])
+    kinds = {r.value: r.kind for r in people.classify_lines(lines).collect()}
+    assert kinds == {
+        '{"id": 1, "id": 2, "age": 5}': "object",
+        "{'id': 3}": "malformed",
+        '{"id": 4, "age": NaN}': "malformed",
+    }
+    assert people.load_people(lines).count() == 1
