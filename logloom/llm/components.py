@@ -1,0 +1,28 @@
+"""Connected components of a graph given as links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logloom.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b): the smallest node it is connected with.
+
+    Each node takes the smallest label around it, then the label of that label, until nothing
+    changes; stars need two passes and long chains a number that grows with their length's logarithm.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = materialize(both.distinct(), "links")
+    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component")), "labels")
+    while True:
+        of = labels.select(F.col("node").alias("b"), F.col("component").alias("near"))
+        near = both.join(of, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
+        lower = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("lower"))
+        jump = labels.select(F.col("node").alias("lower"), F.col("component").alias("beyond"))
+        moved = lower.join(jump, "lower").select("node", F.least("lower", "beyond").alias("component"), (F.least("lower", "beyond") < F.col("component")).alias("moved"))
+        labels = materialize(moved, "labels")
+        if labels.where("moved").isEmpty():
+            return labels.select("node", "component")

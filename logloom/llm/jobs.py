@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import decontamination, exact_duplicates
+from logloom.llm import byte_bpe, decontamination, exact_duplicates, near_duplicates, token_files, warc
 from logloom.sources.tables import read_table
 
 
@@ -26,3 +26,38 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the document that stays for its text and how many share that text."""
     groups = exact_duplicates.duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ranks = byte_bpe.multilingual_ranks(tokenizers)
+    encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    decoded = byte_bpe.decode_ids(encoded.select("doc_id", "ids"), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the corpus as binary token files, then report each document as the files hold it."""
+    documents, tokenizer = read_table(spark, tables_dir, "documents"), token_files.library_tokenizer(tokenizers)
+    files = token_files.write_token_files(documents, tokenizer, end_id=2)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the pages as web archives, give every record its own gzip member, and list the records read back."""
+    pages = read_table(spark, tables_dir, "pages")
+    records = warc.read_archives(warc.normalise_archives(warc.write_archives(pages), own=True))
+    page = lambda name: F.col(name).cast(pages.schema["page_id"].dataType).alias(name)
+    return records.select(page("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to (85% of all three-word shingles shared)."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
