@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import byte_bpe, decontamination, exact_duplicates, near_duplicates, token_files, warc
+from logloom.llm import byte_bpe, decontamination, exact_duplicates, near_duplicates, personal_data, token_files, toxicity, warc
 from logloom.sources.tables import read_table
 
 
@@ -61,3 +61,29 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the group of near copies it belongs to (85% of all three-word shingles shared)."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, and of the words that would reveal it."""
+    found = personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ","
+    )
+    values = F.filter("spans", lambda s: s["kind"] < 4)
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{personal_data.KINDS[k]}") for k in range(4)]
+    return found.select("doc_id", *counts, F.sha2(listed(values), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def in_fold(doc_id: str, folds: int, fold: int) -> Column:
+    """True for documents whose id, as text, has the CRC-32 remainder ``fold``."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is never learned from."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    judge = toxicity.train(documents, labels.where(~in_fold("doc_id", 3, 1)))
+    scored = toxicity.with_toxicity(documents.select("doc_id", "text"), judge)
+    held_out, predicted = in_fold("doc_id", 3, 1), (F.col("score") >= 0.7).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
