@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import byte_bpe, decontamination, exact_duplicates, near_duplicates, personal_data, token_files, toxicity, warc
+from logloom.llm import byte_bpe, decontamination, exact_duplicates, language_model, near_duplicates, personal_data, token_files, toxicity, warc
 from logloom.sources.tables import read_table
 
 
@@ -60,7 +60,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the group of near copies it belongs to (85% of all three-word shingles shared)."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+    return groups.drop("print")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +88,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.with_toxicity(documents.select("doc_id", "text"), judge)
     held_out, predicted = in_fold("doc_id", 3, 1), (F.col("score") >= 0.7).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that never sees a seventh of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    model, counts = language_model.learn(documents.where(~in_fold("doc_id", 7, 2)))
+    scores = language_model.score(documents, model, counts)
+    return scores.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

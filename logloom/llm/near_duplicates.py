@@ -73,7 +73,7 @@ def band_keys(places: np.ndarray, bands: int) -> np.ndarray:
 
 
 def sketches(documents: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
-    """(doc, node, n, keys): ``node`` names the document's shingle set, ``n`` is its size; null for no words."""
+    """(doc, print, node, n, keys): ``print`` is a hash of the text, ``node`` names the document's shingle set, ``n`` is its size; null for no words."""
 
     def one(text: str | None):
         found = shingles(text, width)
@@ -85,7 +85,8 @@ def sketches(documents: DataFrame, doc_id: str, text: str, width: int) -> DataFr
     def made(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([one(text) for text in texts], columns=["node", "n", "keys"])
 
-    return documents.select(F.col(doc_id).alias("doc"), made(F.col(text)).alias("made")).select("doc", "made.*")
+    rows = documents.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("print"), made(F.col(text)).alias("made"))
+    return rows.select("doc", "print", "made.*")
 
 
 def shingle_sets(documents: DataFrame, doc_id: str, text: str, width: int, wanted: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def other_links(members: DataFrame, leaders: DataFrame, joined: DataFrame, sets:
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: (doc_id, n_shingles, component_id, kept).
+    """One row per document: (doc_id, print, n_shingles, component_id, kept), ``print`` being a hash of its text.
 
     Documents are linked when their sets of ``width``-word shingles share at least ``percent`` of their
     union; ``component_id`` is the smallest id that links lead to, and that document is kept. A text
@@ -192,4 +193,12 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     groups = placed.join(smallest, "component").select("node", "component_id")
     out = made.join(groups, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("doc")).otherwise(F.col("component_id"))
-    return out.select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc").eqNullSafe(component).alias("kept"))
+    return out.select(F.col("doc").alias(doc_id), "print", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` (``doc_id``, ``text`` and any other columns) with one document of each group."""
+    gone = near_duplicate_groups(documents, width=width, percent=percent).where(~F.col("kept"))
+    gone = gone.select(F.col("doc_id").alias("gone_doc"), F.col("print").alias("gone_print")).distinct()
+    same = documents["doc_id"].eqNullSafe(gone["gone_doc"]) & (F.xxhash64(documents["text"]) == gone["gone_print"])
+    return documents.join(gone, same, "left_anti")
