@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from logloom.llm.pieces import SPLIT_PATTERN, PieceEncoder, ids_to_bytes
+from logloom.llm.workers import send
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -108,7 +109,7 @@ class BytePairCoder:
         for pretoken in self.pretokens(piece):
             token = pretoken.encode()
             slot = self.whole.slot(token)
-            out.append(self.slot_ids[slot] if slot >= 0 else np.array(self.merge(token), "<u4").tobytes())
+            out.append(self.slot_ids[slot] if slot >= 0 else ids_to_bytes(self.merge(token)))
         return b"".join(out)
 
     def merge(self, token: bytes) -> list[int]:
@@ -144,7 +145,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text: str = "tex
 
     Strings of special tokens are ordinary text. Null and empty texts have no ids.
     """
-    coder = documents.sparkSession.sparkContext.broadcast(BytePairCoder(ranks))
+    coder = send(documents.sparkSession, BytePairCoder(ranks))
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -157,7 +158,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text: str = "tex
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``encoded`` with the column ``decoded``: the UTF-8 bytes that its ids stand for; null ids count as none."""
-    coder = encoded.sparkSession.sparkContext.broadcast(BytePairCoder(ranks))
+    coder = send(encoded.sparkSession, BytePairCoder(ranks))
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.gru import GatedModel
+from logloom.llm.workers import let_import, send
 from logloom.session import materialize
 
 #: The end of a text, counted as a word; no word is a space.
 END = " "
-#: Words that travel with the model, those it predicts directly, and the endings told apart.
+#: The most words that travel with the model, those it predicts directly, and the endings told apart.
 COMMON, FREQUENT, ENDINGS = 100_000, 1500, 30
 
 #: A learner with fewer tokens reads its texts again, up to 20 times.
@@ -52,6 +53,7 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
         yield table(seen)
 
     table = lambda seen: pd.DataFrame({"word": pd.Series([w.decode() for w in seen], dtype=object), "n": list(seen.values())})
+    let_import(documents.sparkSession)
     counted = documents.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long")
     return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
@@ -93,12 +95,16 @@ class LanguageModel:
 
 def _vocabulary(counts: DataFrame) -> LanguageModel:
     """A model that knows the words' counts and is not trained yet."""
-    common = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(COMMON).toPandas()
+    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    least = 0
+    if sums[1] > COMMON:
+        least = counts.agg(F.percentile_approx("n", 1 - COMMON / sums[1], 1_000_000)).first()[0]
+    common = counts.where((F.col("n") > least) | (F.col("word") == END)).toPandas()
+    common = common.assign(later=common["word"] != END).sort_values(["later", "n", "word"], ascending=[True, False, True], ignore_index=True)
     if not len(common) or common["word"][0] != END:
         common = pd.concat([pd.DataFrame({"word": [END], "n": [0]}), common], ignore_index=True)
     words, n = common["word"].to_list(), common["n"].to_numpy(np.int64)
     frequent = min(FREQUENT, len(words))
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     ending = F.substring("word", -1, 1)
     by_ending = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
     top = [(r.ending, r.n, r.words) for r in by_ending.where(F.col("ending") != END).orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()]
@@ -125,7 +131,7 @@ def learn(documents: DataFrame, text: str = "text", share: float = 0.05, least:
     texts = int(model.counts[0])  # each has one end
     share = min(1.0, max(share, least / max(texts, 1)))
     some = documents.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text", F.lit("learn")), F.lit(1_000_000)) < int(share * 1_000_000))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = send(documents.sparkSession, model)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         network = shared.value.network
@@ -151,7 +157,7 @@ def score(documents: DataFrame, model: LanguageModel, counts: DataFrame, doc_id:
     ``score`` is the model's log10 probability of the text with its end, ``base_score`` that of counts alone
     (each word one more than counted, and one more word than known). Null counts as empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = send(documents.sparkSession, model)
 
     @F.pandas_udf("n_tokens long, n_common long, common_log double, model double, rare array<string>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

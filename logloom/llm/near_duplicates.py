@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest, xxh64_intdigest
 
 from logloom.llm.components import connected_components
+from logloom.llm.workers import let_import
 from logloom.session import materialize
 
 BANDS, ROWS = 28, 5
@@ -174,6 +175,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     without words is linked with nothing. A row without an id is kept only when no row of its
     component has one; rows that repeat an id and a text are kept or dropped together.
     """
+    let_import(documents.sparkSession)
     made = materialize(sketches(documents, doc_id, text, width), "sketches")
     classes = made.where("node is not null").groupBy("node").agg(F.min("doc").alias("first"), F.first("n").alias("n"), F.first("keys").alias("keys"))
     members = materialize(classes.select("node", "first", "n", F.explode("keys").alias("bucket")), "buckets")

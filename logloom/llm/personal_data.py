@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from logloom.llm.text import words
+from logloom.llm.workers import let_import
 from logloom.session import materialize
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -91,6 +92,7 @@ def mentions(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame([one(text) for text in batch], columns=["values", "near"])
 
+    let_import(documents.sparkSession)
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), found(F.col(text)).alias("found"))
     return materialize(rows.select("row", "doc_id", "found.*"), "mentions")
 

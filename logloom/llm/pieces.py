@@ -1,13 +1,14 @@
 """Encoding long texts piece by piece, each distinct piece once.
 
 The split pattern of byte-level tokenizers never joins a word with what follows the next space, so a
-text can be cut before every single space that has text on both sides, and the ids of the text
-are the ids of its pieces in a row. Most pieces of a corpus repeat; they are looked up.
+text can be cut before every single space, and around every single line end, that has text on both
+sides, and the ids of the text are the ids of its pieces in a row. Most pieces of a corpus repeat; they are looked up.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 
 #: How byte-level vocabularies cut a text before merging, with the white space of Unicode.
@@ -15,10 +16,15 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_WIDE_SPACE = re.compile(r" \s|\s ")
+_WIDE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def ids_to_bytes(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Pieces(dict):
     """Ids of pieces, encoded when first asked for."""
 
@@ -43,8 +49,12 @@ class PieceEncoder:
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        pieces = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
         if len(self.first) + len(self.later) > self.keep:
             self.first.clear()
             self.later.clear()
+        if _WIDE_SPACE.search(text):
+            return self._joined(_SINGLE_SPACE.split(text))
+        return self.first["\n"].join([self._joined(line.split(" ")) for line in text.split("\n")])
+
+    def _joined(self, pieces: list[str]) -> bytes:
         return self.first[pieces[0]] + b"".join(map(self.later.__getitem__, pieces[1:]))

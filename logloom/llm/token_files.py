@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logloom.llm.files import new_file, open_file
-from logloom.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from logloom.llm.pieces import SPLIT_PATTERN, PieceEncoder, ids_to_bytes
+from logloom.llm.workers import let_import, send
 from logloom.session import materialize, run_dir
 
 #: Ids in a block, but for the document that ends it.
@@ -51,7 +52,7 @@ class TokenizerPieces:
 
             def piece_ids(piece: str) -> bytes:
                 parts = (part.encode().decode("latin-1").translate(letters) for part in pretokens(piece))
-                return np.array([token.id for part in parts for token in tokenize(part)], "<u4").tobytes()
+                return ids_to_bytes([token.id for part in parts for token in tokenize(part)])
 
             self.texts = PieceEncoder(piece_ids, keep=800_000)
         return self.texts
@@ -67,16 +68,20 @@ def _byte_letters() -> dict[int, str]:
 def pack_block(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
     """One block of the documents' ids."""
     flat = np.frombuffer(b"".join(ids), "<u4")
-    known, places, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(known), "<u4")
-    rank[order] = np.arange(len(known), dtype="<u4")
+    if flat.max(initial=0) < 1 << 22:  # ids of a usual vocabulary are their own places
+        places, counts = flat, np.bincount(flat)
+        known = np.arange(len(counts))
+    else:
+        known, places, counts = np.unique(flat, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(known), "<u4")
+    rank[order] = np.arange(len(order), dtype="<u4")
     ranks = np.zeros(-(-len(flat) // 4) * 4, "<u4")
     ranks[: len(flat)] = rank[places]
     extra = ((ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)).reshape(-1, 4)
     control = (extra << np.arange(0, 8, 2, dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 16)[STORED[control]]
-    head = np.array([len(ids), len(flat), len(known), len(data)], "<u8")
+    head = np.array([len(ids), len(flat), len(order), len(data)], "<u8")
     parts = [
         head,
         np.array([0 if i is None else i for i in doc_ids], "<i8"),
@@ -117,7 +122,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, doc_id:
     dealt out by ranges of their ids, one file for each range.
     """
     spark = documents.sparkSession
-    coder, folder = spark.sparkContext.broadcast(TokenizerPieces(tokenizer)), run_dir(spark, "token-files")
+    coder, folder = send(spark, TokenizerPieces(tokenizer)), run_dir(spark, "token-files")
     end = np.uint32(end_id).tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,6 +152,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, doc_id:
 def read_token_files(files: DataFrame) -> DataFrame:
     """(doc_id, start, ids) of every document in ``files``; ``start`` counts the ids of all before it."""
     before = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))  # one row per file
+    let_import(files.sparkSession)
     placed = files.select("path", F.coalesce(before, F.lit(0)).alias("start"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.text import lower_ascii
+from logloom.llm.workers import send
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Length of the letter sequences by which marking words are found, and how many are enough to explain a text.
@@ -89,7 +90,7 @@ class CompressionJudge:
 
     def evidence(self, words) -> float:
         """How much shorter, in percent, the most toxic windows get with the toxic dictionary; summed."""
-        if self.known is None or len(self.known) > 400_000:
+        if self.known is None or len(self.known) > 800_000:
             self.known, self.compress = {}, [_compressor(content) for content in self.contents]
         known, top = self.known, [0.0] * _TOP
         for word in words:
@@ -139,7 +140,7 @@ def train(documents: DataFrame, labels: DataFrame, max_toxic: int = 600, max_ord
 
 def with_toxicity(documents: DataFrame, judge: CompressionJudge, text: str = "text", score: str = "score") -> DataFrame:
     """``documents`` with a toxicity score; null and empty texts are judged as texts without words."""
-    shared = documents.sparkSession.sparkContext.broadcast(judge)
+    shared = send(documents.sparkSession, judge)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

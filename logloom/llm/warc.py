@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.files import delete_file, new_file, open_file
+from logloom.llm.workers import let_import
 from logloom.session import materialize, run_dir
 
 _REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -65,6 +66,7 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
 
     The list of revisits is stored first, so Spark knows its size and broadcasts it only when it is small.
     """
+    let_import(pages.sparkSession)
     known = materialize(revisits(pages, page_id, payload, least_bytes), "revisits")
     text = F.coalesce(payload, F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).alias("page"), F.col(url).alias("url"), text.alias("payload"), F.sha1(text).alias("digest"))
@@ -106,6 +108,7 @@ def normalise_archives(archives: DataFrame, own: bool = False) -> DataFrame:
 
     ``own`` tells that this run made the files; they are then removed once they are rewritten.
     """
+    let_import(archives.sparkSession)
     folder = run_dir(archives.sparkSession, "archives-by-record")
 
     def one(path: str) -> tuple[str, str, int]:
@@ -167,6 +170,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     if rows:
                         yield pd.DataFrame(rows, columns=columns)
 
+    let_import(archives.sparkSession)
     kinds = "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
     columns = [kind.split()[0] for kind in kinds.split(", ")]
     return archives.select("path", "index").repartition(max(archives.count(), 1)).mapInPandas(read, kinds)
