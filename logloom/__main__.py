@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--append", action="store_true", help="plain insert instead of exactly once")
     p.add_argument("--jdbc-url", help="append to a database table instead")
     p.add_argument("--jdbc-table", help="database table name")
+    p.add_argument("--max-connections", type=int, default=8, help="database connections open at a time")
     p.add_argument("--jdbc-properties", help="JSON file of JDBC connection properties (user, password, driver)")
 
     p = sub.add_parser("log-clean", help="ip,date,url,bytes lines of every log line with 11+ tokens")
@@ -71,8 +72,9 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
                 with open(args.jdbc_properties, encoding="utf-8") as fh:
                     props = json.load(fh)
             totals = access_log_jobs.day_traffic(read_day_folder(spark, args.log_root, args.day))
-            traffic_table.append_jdbc(totals, args.jdbc_url, args.jdbc_table or "upflow", props)
-            return {"command": args.command, "target": args.jdbc_table}
+            traffic_table.append_jdbc(totals, args.jdbc_url, args.jdbc_table or "upflow", props, max_connections=args.max_connections)
+            rejected = {r.reason: r.lines for r in access_log_jobs.rejected_in_files(spark, args.log_root, args.day).collect()}
+            return {"command": args.command, "target": args.jdbc_table, "rejected": rejected}
         if not args.target:
             raise SystemExit("--target or --jdbc-url is required")
         stored = access_log_jobs.export_day_traffic_from_files(

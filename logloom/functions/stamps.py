@@ -38,8 +38,8 @@ def stamp_time(stamp: Column, tz: str = "UTC") -> Column:
 
 def stamp_date_text(stamp: Column) -> Column:
     """``yyyy/MM/dd`` of the stamp as written, or ``""`` when unreadable (never null)."""
-    parsed = F.try_to_timestamp(normalized_stamp(stamp), F.lit(STAMP_FORMAT))
-    return F.coalesce(F.date_format(parsed, "yyyy/MM/dd"), F.lit(""))
+    days = F.floor(F.unix_seconds(stamp_time(stamp)) / 86_400).cast("int")  # in UTC, whatever the session's zone
+    return F.coalesce(F.translate(F.date_from_unix_date(days).cast("string"), "-", "/"), F.lit(""))
 
 
 def stamp_epoch_millis(stamp: Column, tz: str = "UTC") -> Column:

@@ -41,7 +41,10 @@ def line_kind(value: Column) -> Column:
     trimmed = F.regexp_replace(value, _EDGE_SPACE, "")
     reader = F.from_json(value, "_probe string, _corrupt_record string", _STRICT_JSON)
     parses = F.try_parse_json(value).isNotNull() | reader["_corrupt_record"].isNull()
-    is_object = trimmed.startswith("{") & trimmed.endswith("}") & parses
+    # The readers stop after the first value of a line; these two see whether anything follows it.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    alone &= F.coalesce(F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))) == F.array(F.lit("v")), F.lit(False))
+    is_object = trimmed.startswith("{") & trimmed.endswith("}") & parses & alone
     return F.when(trimmed == "", F.lit(BLANK)).when(is_object, F.lit(OBJECT)).otherwise(F.lit(MALFORMED))
 
 
@@ -87,7 +90,8 @@ def infer_object_schema(spark: SparkSession, object_lines_path: str) -> T.Struct
     """Spark's JSON schema inference over a folder of object lines.
 
     Whole numbers give bigint, any fraction or exponent double, text string, mixed kinds
-    string, only nulls string; arrays and objects recurse, struct fields in name order. Keys
+    string, only nulls string; arrays and objects recurse, struct fields in name order. Whole
+    numbers beyond 64 bits are bigint too, and a key that only holds ``{}`` is an empty struct. Keys
     are case-sensitive (``Name`` and ``name`` are two fields), so inference runs with case
     sensitivity on and the session setting is restored afterwards.
     """
@@ -95,9 +99,24 @@ def infer_object_schema(spark: SparkSession, object_lines_path: str) -> T.Struct
     before = spark.conf.get(key)
     spark.conf.set(key, "true")
     try:
-        return spark.read.option("samplingRatio", "1.0").json(object_lines_path).schema
+        found = spark.read.option("samplingRatio", "1.0").option("lineSep", "\n").json(object_lines_path).schema
     finally:
         spark.conf.set(key, before)
+    lines = spark.read.option("lineSep", "\n").text(object_lines_path)
+    keys = {r[0] for r in lines.select(F.explode(F.json_object_keys("value"))).distinct().collect()}  # as many as the schema has
+    fields = [T.StructField(f.name, _whole_as_bigint(f.dataType)) for f in found]
+    fields += [T.StructField(name, T.StructType()) for name in keys - set(found.names)]
+    return T.StructType(sorted(fields, key=lambda f: f.name))
+
+
+def _whole_as_bigint(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.DecimalType) and kind.scale == 0:
+        return T.LongType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_whole_as_bigint(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _whole_as_bigint(f.dataType)) for f in kind])
+    return kind
 
 
 def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

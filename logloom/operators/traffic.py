@@ -8,8 +8,6 @@ reaches the shuffle as one partial row per map task, not as its lines.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +29,7 @@ BYTES_BY_IP_SQL = "SELECT ip, CAST(SUM(upflow) AS BIGINT) AS sum FROM {view} GRO
 
 def bytes_by_ip_sql(parsed: DataFrame) -> DataFrame:
     """The same totals as :func:`bytes_by_ip`, run as SQL over a temporary view of ``parsed``."""
-    view = f"parsed_log_{uuid.uuid4().hex[:12]}"
-    parsed.createOrReplaceTempView(view)
-    return parsed.sparkSession.sql(BYTES_BY_IP_SQL.format(view=view))
+    return parsed.sparkSession.sql(BYTES_BY_IP_SQL, view=parsed)
 
 
 def top_ips(parsed: DataFrame, k: int = 10) -> DataFrame:
@@ -101,13 +97,14 @@ def heavy_hitter_ips(parsed: DataFrame, share: float = 0.01) -> DataFrame:
     totals, evaluated once.
     """
     totals = parsed.groupBy("ip").agg(F.sum("upflow").cast("bigint").alias("approx_sum"))
-    grand = totals.agg(F.sum("approx_sum")).scalar()
+    grand = totals.agg(F.sum(F.col("approx_sum").cast("decimal(28,0)"))).scalar()
     return totals.where(F.col("approx_sum") >= grand * F.lit(share)).select("ip", "approx_sum")
 
 
-def bytes_quantiles_by_day(parsed: DataFrame, accuracy: int = 10_000, file: str = "file") -> DataFrame:
+def bytes_quantiles_by_day(parsed: DataFrame, accuracy: int = 2_000, file: str = "file") -> DataFrame:
     """``day, p50, p90, p99`` of ``upflow`` per day folder from mergeable quantile sketches."""
-    q = F.percentile_approx("upflow", [0.5, 0.9, 0.99], accuracy)
+    ranks = F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))
+    q = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("upflow", accuracy), ranks)
     return (
         parsed.withColumn("day", folder_day(F.col(file)))
         .groupBy("day")

@@ -48,8 +48,11 @@ def _days_filter(table: DataFrame, days: list[str], root: str):
         return F.col("day").isin(*keys) & (folder_day(F.col("file")).isin(*[day_folder(d) for d in days]))
     if len(days) == 1:
         return in_day_folder("file", root, days[0])
-    prefix = f"{root.rstrip('/')}/"
-    return F.col("file").startswith(prefix) & folder_day(F.col("file")).isin(*[day_folder(d) for d in days])
+    folders = sorted(f"{root.rstrip('/')}/{day_folder(d)}" for d in days)
+    within = (F.col("file") >= f"{folders[0]}/") & (F.col("file") < f"{folders[-1]}0")  # 0 follows / in order
+    own = folder_day(F.col("file"))
+    directly = F.concat(F.lit(f"{root.rstrip('/')}/"), own, F.lit("/"), F.substring_index("file", "/", -1)) == F.col("file")
+    return within & directly & own.isin(*[day_folder(d) for d in days])
 
 
 def day_lines(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, root: str = LOG_ROOT) -> DataFrame:

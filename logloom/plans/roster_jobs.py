@@ -3,7 +3,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +67,7 @@ def roster_class_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def students_aged_at_most(records: DataFrame, limit: int = 18) -> DataFrame:
     """Query typed records as a named SQL view: every record with ``age <= limit``."""
     spark = records.sparkSession
-    view = f"students_{uuid.uuid4().hex[:12]}"
-    records.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM {view} WHERE age <= :limit", args={"limit": limit})
+    return spark.sql("SELECT * FROM {students} WHERE age <= {limit}", students=records, limit=limit)
 
 
 def roster_by_age(spark: SparkSession, tables_dir: str, limit: int = 18) -> DataFrame:

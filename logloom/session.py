@@ -25,6 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
             base = spark.conf.get(_CHECKPOINT_KEY)
         except Exception:
             base = None
+    base = base or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder on shared storage")

@@ -2,8 +2,7 @@
 
 ``write_lines`` writes one ``value`` string column as a folder of UTF-8 text files with no
 header and no quoting (a comma inside a field simply adds a field). ``write_quoted_csv`` writes
-proper CSV: fields holding a comma, a double quote or a line break are enclosed in double
-quotes with inner quotes doubled, and white space is never trimmed, so reading the folder back
+proper CSV: every field is enclosed in double quotes with inner quotes doubled, and white space is never trimmed, so reading the folder back
 with :func:`read_quoted_csv` gives the same columns. ``delimited_line`` and ``report_line``
 build the ``value`` column from typed columns.
 """
@@ -17,6 +16,8 @@ from pyspark.sql import types as T
 _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
+    "quoteAll": "true",
+    "lineSep": "\n",
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -4,9 +4,8 @@ Two layouts are supported, both plain parquet:
 
 * A folder partitioned by ``load`` (one partition per write). ``append_totals`` adds a fresh
   partition per run: plain inserts, so running an export twice stores its rows twice.
-  ``export_totals_once`` writes partition ``load=<key>`` with dynamic partition overwrite:
-  Spark stages the files and moves the finished partition into place when the job commits,
-  so a stopped and restarted export leaves its rows exactly once and never touches other
+  ``export_totals_once`` writes the folder ``load=<key>`` anew: Spark stages the files and
+  moves them into place when the job commits, so a stopped and restarted export leaves its rows exactly once and never touches other
   loads. ``exported_loads`` lists the keys already present, for reruns that skip done work.
 
 * A catalog table whose location is swapped by ``merge_totals``: the merged content (one
@@ -18,7 +17,9 @@ Two layouts are supported, both plain parquet:
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +48,11 @@ def read_traffic_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_load(rows: DataFrame, path: str, key: str, overwrite: bool) -> None:
-    out = _rows(rows).withColumn(LOAD, F.lit(key))
-    writer = out.write.partitionBy(LOAD)
     if overwrite:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The load's own folder, so that a run without rows replaces earlier rows too.
+        _rows(rows).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD}={quote(key, safe=' ')}")
     else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+        _rows(rows).withColumn(LOAD, F.lit(key)).write.partitionBy(LOAD).mode("append").parquet(path)
 
 
 def seed_traffic_table(rows: DataFrame, path: str, key: str = "seed") -> str:
@@ -78,14 +77,15 @@ def export_totals_once(totals: DataFrame, path: str, key: str) -> str:
 def exported_loads(spark: SparkSession, path: str) -> set[str]:
     """Load keys already committed in the traffic folder.
 
-    Only the partition column is selected, so Spark answers from the folder listing and file
-    footers; the result has one row per load.
+    They are taken from the names of the files, which are listed and not read, so loads without
+    rows count too.
     """
     try:
-        loads = read_loads(spark, path).select(LOAD).distinct().collect()
+        files = read_loads(spark, path).inputFiles()
     except AnalysisException:
         return set()
-    return {r[LOAD] for r in loads}
+    # Once for the URI and once for the folder name.
+    return {unquote(unquote(found[1])) for file in files if (found := re.search(rf"/{LOAD}=([^/]*)/", file))}
 
 
 def create_traffic_catalog_table(spark: SparkSession, name: str, rows: DataFrame) -> str:
@@ -123,16 +123,18 @@ def append_jdbc(
     properties: dict[str, str] | None = None,
     batch_size: int = 1000,
     max_connections: int | None = None,
+    column_types: str = "sum BIGINT",
 ) -> None:
     """Append ``ip, sum`` rows to database table ``table`` with batched inserts.
 
-    ``sum`` is written as BIGINT. ``max_connections`` bounds the number of partitions, and so
+    ``column_types`` are used if the table has to be created: ``sum`` becomes BIGINT, and ``ip`` the
+    database's type for text of any length unless it is named there. ``max_connections`` bounds the number of partitions, and so
     of concurrent connections to the database. Each partition commits on its own, so a
     retried task can repeat rows: use :func:`export_totals_once` where that matters.
     """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
-    props.setdefault("createTableColumnTypes", "ip VARCHAR(64), sum BIGINT")
+    props.setdefault("createTableColumnTypes", column_types)
     rows = _rows(totals)
     if max_connections:
         rows = rows.coalesce(max_connections)
