@@ -30,11 +30,24 @@ _WORD = re.compile(r"[^\W\d_]+")
 _GRAM, _ENOUGH = 5, 4
 #: Windows of a text that are summed into its evidence; bytes of a compressed window that say nothing.
 _TOP, _FRAME = 2, 8
+#: Ordinary words in the dictionary of ordinary texts.
+_COMMON = 30_000
+_PLACES = np.arange(512, dtype="<u4") << 21
 
 
 def _grams(word: str) -> set[str]:
+    """Its short letter sequences, and its longer beginnings."""
     word = f" {word} "
-    return {word[i : i + _GRAM] for i in range(max(len(word) - _GRAM + 1, 1))}
+    return {word[i : i + _GRAM] for i in range(max(len(word) - _GRAM + 1, 1))} | {word[:i] for i in range(_GRAM + 1, min(len(word), 11) + 1)}
+
+
+def _without_copies(texts: list[set[str]]) -> list[set[str]]:
+    """Texts that share at most 60% of their words with an earlier one; copies would make chance words look telling."""
+    kept: list[set[str]] = []
+    for words in texts:
+        if len(words) < 20 or all(len(words & other) <= 0.6 * min(len(words), len(other)) for other in kept if len(other) >= 20):
+            kept.append(words)
+    return kept
 
 
 def marking_words(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]:
@@ -43,6 +56,7 @@ def marking_words(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]:
     The most telling sequence is taken first, and texts that are explained well enough by then no
     longer count; so what toxic texts merely have by chance is not taken.
     """
+    toxic = _without_copies(toxic)
     usual = Counter(gram for words in ordinary for gram in {g for w in words for g in _grams(w)})
     where: dict[str, dict[int, list[str]]] = defaultdict(lambda: defaultdict(list))
     for i, words in enumerate(toxic):
@@ -77,7 +91,7 @@ class CompressionJudge:
     """Two dictionaries and the calibrated evidence at which a text is toxic with probability 0.7."""
 
     def __init__(self, toxic: list[set[str]], ordinary: list[set[str]]):
-        common = Counter(word for words in ordinary for word in sorted(words)).most_common(8000)
+        common = Counter(word for words in ordinary for word in sorted(words)).most_common(_COMMON)
         self.contents = [_wide(word for word, _ in reversed(common)), _wide(marking_words(toxic, ordinary))]
         self.level, self.known = math.inf, None
         if toxic and ordinary and all(self.contents):
@@ -114,8 +128,12 @@ class CompressionJudge:
 
 
 def _wide(words) -> bytes:
-    """Words with two bytes a letter, since the shortest match of zstandard is three bytes."""
-    return "".join(f" {word} " for word in words).encode("utf-16-le")
+    """Words with four bytes a letter, the highest bits telling its place in the word.
+
+    So zstandard finds beginnings and whole words again, and not the same syllables elsewhere.
+    """
+    parts = [np.frombuffer(f" {word} ".encode("utf-32-le"), "<u4") for word in words]
+    return b"".join([(part + np.resize(_PLACES, len(part))).tobytes() for part in parts])
 
 
 def _compressor(content: bytes):
