@@ -9,7 +9,7 @@ Layout:
     functions/   column expressions (tokenizer, strict number parsing, log stamps)
     sources/     readers for parquet tables, text folders, day folders, JSON Lines, delimited text
     operators/   DataFrame -> DataFrame operators, one module per subject
-    sinks/       text, CSV, parse-and-quarantine, traffic-table and JDBC writers
+    sinks/       text, CSV, traffic-table and JDBC writers
     plans/       end-to-end jobs that take a table folder and return a DataFrame
     streaming/   Structured Streaming versions of the cleaning, traffic and word-count jobs
 

@@ -24,7 +24,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """Add a 1-based bigint ``name`` giving each row's place in ``order``.
 
     Rows equal in every ``order`` column are interchangeable; a last tie-breaker taken from the
-    input position spreads many copies of one row over several ranges instead of one task.
+    input position spreads many copies of one row over several ranges instead of one task. Rows of
+    ``df`` must therefore keep their places when a task is repeated: pass a stored table, not a fresh join.
     """
     tie = F.monotonically_increasing_id().alias("_tie")
     tagged = df.select("*", tie).orderBy(*order, F.col("_tie")).drop("_tie").select(

@@ -56,7 +56,9 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 def load_people(lines: DataFrame, value: str = "value") -> DataFrame:
     """``id, name, age`` for every object line; repeated lines give repeated rows."""
     objects = classify_lines(lines, value).where(F.col("kind") == OBJECT)
-    rec = F.from_json(F.col(value), _PEOPLE_JSON)
+    # Exploding a list of one keeps the parsed record as a column, so it is parsed once for all fields.
+    objects = objects.select(F.explode(F.array(F.from_json(F.col(value), _PEOPLE_JSON))).alias("_record"))
+    rec = F.col("_record")
     name = rec["name"]
     name_text = F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string"))
     return objects.select(
@@ -64,23 +66,6 @@ def load_people(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def tag_people(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Every non-blank line with ``id, name, age`` (null unless it is an object line), the raw
-    ``value`` of malformed lines and a ``reason`` (``malformed``, or null for object lines)."""
-    kinds = classify_lines(lines, value).where(F.col("kind") != BLANK)
-    ok = F.col("kind") == OBJECT
-    rec = F.from_json(F.col(value), _PEOPLE_JSON)
-    name = rec["name"]
-    name_text = F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string"))
-    return kinds.select(
-        F.when(ok, rec["id"]).alias("id"),
-        F.when(ok, name_text).alias("name"),
-        F.when(ok, rec["age"]).alias("age"),
-        F.when(~ok, F.col(value)).alias(value),
-        F.when(~ok, F.lit(MALFORMED)).alias("reason"),
-    )
-
-
 def json_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     """The lines that are neither blank nor an object line, unchanged."""
     return classify_lines(lines, value).where(F.col("kind") == MALFORMED).select(value)

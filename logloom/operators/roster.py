@@ -71,7 +71,8 @@ def _reason(fields: Column) -> Column:
 
 
 def _staged(lines: DataFrame, value: str) -> DataFrame:
-    return lines.select(F.col(value), split_dropping_trailing(F.col(value)).alias("_fields"))
+    # Exploding a list of one keeps the fields as a column, so a line is split once.
+    return lines.select(F.col(value), F.explode(F.array(split_dropping_trailing(F.col(value)))).alias("_fields"))
 
 
 def load_roster(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -88,21 +89,6 @@ def load_roster(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def tag_roster(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Every line with ``id, name, age`` (null when it does not parse), the raw ``value`` and
-    the ``reason`` (null when it parses): the input of a one-pass load and quarantine."""
-    fields = F.col("_fields")
-    staged = _staged(lines, value).withColumn("reason", _reason(fields))
-    ok = F.col("reason").isNull()
-    return staged.select(
-        F.when(ok, whole_int(java_trim(F.get(fields, 0)))).alias("id"),
-        F.when(ok, F.get(fields, 1)).alias("name"),
-        F.when(ok, whole_int(java_trim(F.get(fields, 2)))).alias("age"),
-        F.when(~ok, F.col(value)).alias(value),
-        "reason",
-    )
-
-
 def roster_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     """``value, reason`` for every line :func:`load_roster` does not keep."""
     return (

@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.stamps import stamp_epoch_millis
 from logloom.operators import access_log as logs
 from logloom.operators import traffic
-from logloom.session import run_dir
-from logloom.sinks import quarantine
+from logloom.session import materialize, run_dir
 from logloom.sinks import text as text_sink
 from logloom.sinks import traffic_table
 from logloom.sources.tables import read_table
@@ -112,10 +112,12 @@ def traffic_by_ip(
     """
     if target is None:
         target = _seeded_table(spark, tables_dir, "upflow")
-    lines = day_lines(spark, tables_dir, day, root)
-    rejected = logs.access_log_rejects(lines).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    # Rejected lines have a reason and no IP, so one pass over the day gives both results.
+    tagged = logs.tag_access_log(day_lines(spark, tables_dir, day, root)).groupBy("reason", "ip")
+    groups = materialize(tagged.agg(F.sum("upflow").alias("sum"), F.count(F.lit(1)).alias("lines")), "day-groups")
+    rejected = groups.where(F.col("reason").isNotNull()).select("reason", "lines")
     rejected.write.mode("overwrite").parquet(f"{target.rstrip('/')}_rejected")
-    return export_day_traffic(lines, target, day_folder(day).replace("/", "-"))
+    return _stored(groups.where(F.col("reason").isNull()), target, day_folder(day).replace("/", "-"))
 
 
 def export_day_traffic(lines: DataFrame, target: str, key: str | None = None) -> DataFrame:
@@ -125,12 +127,17 @@ def export_day_traffic(lines: DataFrame, target: str, key: str | None = None) ->
     earlier attempt); without it the rows are appended as plain inserts under a new key.
     Returns the rows this export stored, read back from its own load of the table.
     """
-    totals = day_traffic(lines)
+    parsed = logs.parse_access_log(lines)
+    return _stored(parsed.groupBy("ip").agg(F.sum("upflow").alias("sum")), target, key)
+
+
+def _stored(totals: DataFrame, target: str, key: str | None) -> DataFrame:
+    """Store ``ip, sum`` rows in any order; return them from the table, largest first."""
     if key is None:
         key = traffic_table.append_totals(totals, target)
     else:
         traffic_table.export_totals_once(totals, target, key)
-    stored = traffic_table.read_loads(lines.sparkSession, target).where(F.col(traffic_table.LOAD) == key)
+    stored = traffic_table.read_loads(totals.sparkSession, target).where(F.col(traffic_table.LOAD) == key)
     return stored.select(*traffic_table.TABLE_COLUMNS).orderBy(F.desc("sum"), F.asc("ip"))
 
 
@@ -240,32 +247,20 @@ def traffic_report_lines(spark: SparkSession, tables_dir: str, day: str = DEFAUL
 # --- parsing and cleaning -----------------------------------------------------------------
 
 
-PARSED_COLUMNS = ["file", "byte_offset", "ip", "date", "url", "upflow"]
-REJECT_COLUMNS = ["file", "byte_offset", "line", "reason"]
-
-
-def parse_with_quarantine(spark: SparkSession, tables_dir: str) -> str:
-    """Parse every access-log line once and write the parsed table and the quarantined lines
-    (with their reason) together under a new folder; returns the folder."""
-    folder = run_dir(spark, "access-log-parsed")
-    quarantine.write_with_quarantine(logs.tag_access_log(access_lines(spark, tables_dir)), folder)
-    return folder
-
-
 def access_log_parse(spark: SparkSession, tables_dir: str, on_malformed: str = "drop") -> DataFrame:
     """``file, byte_offset, ip, date, url, upflow`` for every line that parses.
 
-    The rejected lines go to the quarantine part of the same write. With
+    The rejected lines are written to a quarantine folder; parsed lines are not written again. With
     ``on_malformed="fail"`` the first malformed line fails the job instead.
     """
-    if on_malformed == "fail":
-        return logs.parse_access_log(access_lines(spark, tables_dir), on_malformed="fail")
-    return quarantine.read_kept(spark, parse_with_quarantine(spark, tables_dir), PARSED_COLUMNS)
+    if on_malformed == "drop":
+        access_log_rejects(spark, tables_dir)
+    return logs.parse_access_log(access_lines(spark, tables_dir), on_malformed=on_malformed)
 
 
 def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines that do not parse, with their reason, from the quarantine folder."""
-    return quarantine.read_rejected(spark, parse_with_quarantine(spark, tables_dir), REJECT_COLUMNS)
+    return materialize(logs.access_log_rejects(access_lines(spark, tables_dir)), "access-log-rejects")
 
 
 def access_log_day_lines(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -327,8 +322,9 @@ def traffic_by_stamp_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_by_hour(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """``hour_ms, requests, bytes`` per hour of the stamp in zone ``tz``."""
-    lines = logs.with_epoch_millis(access_lines(spark, tables_dir), tz)
-    return traffic.traffic_by_hour(logs.parse_access_log(lines))
+    fields, positions = [("stamp", "string"), ("upflow", "bigint")], [logs.STAMP, logs.BYTES]
+    parsed = logs.parse_access_log(access_lines(spark, tables_dir), fields, positions)
+    return traffic.traffic_by_hour(parsed.withColumn("epoch_ms", stamp_epoch_millis(F.col("stamp"), tz)))
 
 
 def url_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import people
-from logloom.session import run_dir
-from logloom.sinks import quarantine
+from logloom.session import materialize, run_dir
 from logloom.sinks import text as text_sink
 from logloom.sources.tables import read_table
 from logloom.sources.text import read_text_lines
@@ -22,22 +21,15 @@ def people_from_files(spark: SparkSession, path: str) -> DataFrame:
     return people.load_people(read_text_lines(spark, path))
 
 
-def load_with_quarantine(spark: SparkSession, tables_dir: str) -> str:
-    """Read every JSON line once and write the people records and the malformed lines
-    together under a new folder (blank lines are skipped); returns the folder."""
-    folder = run_dir(spark, "people-parsed")
-    quarantine.write_with_quarantine(people.tag_people(json_lines(spark, tables_dir)), folder)
-    return folder
-
-
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.load_people(json_lines(spark, tables_dir))
 
 
 def people_json_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``id, name, age`` of every object line; malformed lines go to the quarantine part of
-    the same write."""
-    return quarantine.read_kept(spark, load_with_quarantine(spark, tables_dir), ["id", "name", "age"])
+    """``id, name, age`` of every object line; malformed lines are written to a
+    quarantine folder."""
+    people_json_rejects(spark, tables_dir)
+    return _loaded(spark, tables_dir)
 
 
 def people_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +58,7 @@ def people_count_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def people_json_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The malformed lines, from the quarantine folder."""
-    return quarantine.read_rejected(spark, load_with_quarantine(spark, tables_dir), ["value"])
+    return materialize(people.json_rejects(json_lines(spark, tables_dir)), "people-rejects")
 
 
 def people_first_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import roster, scores
 from logloom.operators.ordering import with_position
-from logloom.session import run_dir
-from logloom.sinks import quarantine
+from logloom.session import materialize, run_dir
 from logloom.sinks import text as text_sink
 from logloom.sources.tables import read_table
 from logloom.sources.text import read_text_lines
@@ -29,27 +28,20 @@ def score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- roster -----------------------------------------------------------------------------
 
 
-def load_with_quarantine(spark: SparkSession, tables_dir: str) -> str:
-    """Parse every roster line once and write the records and the rejected lines (with their
-    reason) together under a new folder; returns the folder."""
-    folder = run_dir(spark, "roster-parsed")
-    quarantine.write_with_quarantine(roster.tag_roster(roster_lines(spark, tables_dir)), folder)
-    return folder
-
-
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster.load_roster(roster_lines(spark, tables_dir))
 
 
 def roster_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``id, name, age`` of every roster line that parses; the others go to the quarantine
-    part of the same write."""
-    return quarantine.read_kept(spark, load_with_quarantine(spark, tables_dir), ["id", "name", "age"])
+    """``id, name, age`` of every roster line that parses; the others are written to a
+    quarantine folder."""
+    roster_rejects(spark, tables_dir)
+    return _loaded(spark, tables_dir)
 
 
 def roster_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines that do not parse, with their reason, from the quarantine folder."""
-    return quarantine.read_rejected(spark, load_with_quarantine(spark, tables_dir), ["value", "reason"])
+    return materialize(roster.roster_rejects(roster_lines(spark, tables_dir)), "roster-rejects")
 
 
 def roster_runtime_schema(
@@ -74,7 +66,7 @@ def roster_by_age(spark: SparkSession, tables_dir: str, limit: int = 18) -> Data
     """``id, name, age`` of the roster records aged ``limit`` or under.
 
     Lines become records with the class-derived schema (the lines that do not parse go to a
-    quarantine folder in the same pass), are queried as a SQL view, and the result rows are
+    quarantine folder), are queried as a SQL view, and the result rows are
     turned back into records by field name.
     """
     records = roster.apply_record_schema(roster_load(spark, tables_dir), roster.Student)
@@ -100,12 +92,12 @@ def roster_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_sorted_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``position, id, name, age``: all records, oldest first, written to a folder and read back."""
+    """``position, id, name, age``: all records, oldest first.
+
+    They are written to a folder whose files, in name order, follow that order; positions are added on reading.
+    """
     rows = _loaded(spark, tables_dir)
-    ordered = with_position(rows, [F.desc("age"), F.asc("id"), F.asc("name")])
-    folder = run_dir(spark, "roster-sorted")
-    ordered.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return with_position(rows, [F.desc("age"), F.asc("id"), F.asc("name")])
 
 
 def roster_report_lines(spark: SparkSession, tables_dir: str, limit: int = 18) -> DataFrame:
@@ -166,7 +158,8 @@ def class_score_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 def score_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``position, value``: ``score: name`` lines, highest score first, written in that order."""
-    lines = scores.score_lines(roster_join_scores(spark, tables_dir))
+    # A join may order its rows anew when a task is repeated; stored rows keep their places, so ties do too.
+    lines = materialize(scores.score_lines(roster_join_scores(spark, tables_dir)), "score-lines")
     ordered = with_position(lines, [F.desc("score"), F.asc("name"), F.asc("id")])
     folder = run_dir(spark, "score-report")
     # A range-partitioned sort on the position: part files, taken in name order, follow it.

@@ -1,2 +1,2 @@
-"""Writers: delimited and report text lines, quoted CSV, parsed rows with their quarantine in
-one pass, the traffic table (append, exactly-once export, atomic merge) and JDBC tables."""
+"""Writers: delimited and report text lines, quoted CSV, the traffic table (append, exactly-once
+export, atomic merge) and JDBC tables."""

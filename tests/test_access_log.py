@@ -233,15 +233,13 @@ def test_day_range_export_skips_days_already_exported(spark, scratch, lines):
     assert traffic_table.exported_loads(spark, target) == {"2021-11-22", "2021-11-23"}
 
 
-def test_one_pass_quarantine_matches_separate_operators(spark, scratch, lines):
-    from logloom.sinks import quarantine
-
-    folder = os.path.join(scratch, "parsed")
-    quarantine.write_with_quarantine(logs.tag_access_log(lines), folder)
-    kept = quarantine.read_kept(spark, folder, ["file", "byte_offset", "ip", "date", "url", "upflow"])
-    rejected = quarantine.read_rejected(spark, folder, ["file", "byte_offset", "line", "reason"])
-    assert _rows(kept) == _rows(logs.parse_access_log(lines))
-    assert _rows(rejected) == _rows(logs.access_log_rejects(lines))
+def test_parsed_and_rejected_lines_cover_the_table(spark, scratch, lines):
+    lines.write.parquet(os.path.join(scratch, "access_log.parquet"))
+    kept, rejected = jobs.access_log_parse(spark, scratch), jobs.access_log_rejects(spark, scratch)
+    assert kept.columns == ["file", "byte_offset", "ip", "date", "url", "upflow"]
+    assert rejected.columns == ["file", "byte_offset", "line", "reason"]
+    places = lambda df: [tuple(r) for r in df.select("file", "byte_offset").collect()]
+    assert sorted(places(kept) + places(rejected)) == sorted(places(lines))
 
 
 def test_jdbc_append_is_batched_and_typed(spark, monkeypatch):

@@ -205,25 +205,31 @@ def test_roster_and_people_from_files(spark, scratch):
     assert people_jobs.people_from_files(spark, people_dir).count() == 8
 
 
-def test_one_pass_quarantine_for_roster_and_people(spark, scratch):
-    from logloom.sinks import quarantine
+def test_kept_and_rejected_lines_cover_roster_and_people_tables(spark, scratch):
+    from logloom.plans import people_jobs, roster_jobs
 
-    lines = _lines(spark, ROSTER)
-    folder = os.path.join(scratch, "roster")
-    quarantine.write_with_quarantine(roster.tag_roster(lines), folder)
-    assert sorted(map(tuple, quarantine.read_kept(spark, folder, ["id", "name", "age"]).collect())) == sorted(
-        map(tuple, roster.load_roster(lines).collect())
-    )
-    assert sorted(map(tuple, quarantine.read_rejected(spark, folder, ["value", "reason"]).collect())) == sorted(
-        map(tuple, roster.roster_rejects(lines).collect())
-    )
-    json_lines = _lines(spark, JSON_LINES)
-    folder = os.path.join(scratch, "people")
-    quarantine.write_with_quarantine(people.tag_people(json_lines), folder)
-    kept = quarantine.read_kept(spark, folder, ["id", "name", "age"]).collect()
-    assert sorted(map(tuple, kept), key=str) == sorted(map(tuple, people.load_people(json_lines).collect()), key=str)
-    rejected = sorted(r.value for r in quarantine.read_rejected(spark, folder, ["value"]).collect())
-    assert rejected == sorted(r.value for r in people.json_rejects(json_lines).collect())
+    _lines(spark, ROSTER).write.parquet(os.path.join(scratch, "roster_lines.parquet"))
+    _lines(spark, JSON_LINES).write.parquet(os.path.join(scratch, "people_json.parquet"))
+    kept, rejected = roster_jobs.roster_load(spark, scratch), roster_jobs.roster_rejects(spark, scratch)
+    assert kept.columns == ["id", "name", "age"] and rejected.columns == ["value", "reason"]
+    assert rejected.count() == 9 and kept.count() + rejected.count() == len(ROSTER)
+    people, malformed = people_jobs.people_json_load(spark, scratch), people_jobs.people_json_rejects(spark, scratch)
+    blank = sum(not line.strip() for line in JSON_LINES)
+    assert people.count() == 8 and people.count() + malformed.count() + blank == len(JSON_LINES)
+
+
+def test_sorted_roster_files_follow_the_order(spark, scratch, monkeypatch):
+    from logloom import session
+    from logloom.operators import ordering
+
+    written = []
+    monkeypatch.setattr(ordering, "materialize", lambda df, label: written.append(session.materialize(df, label)) or written[-1])
+    rows = spark.createDataFrame([(i * 37 % 101,) for i in range(400)], "age int").repartition(5)
+    with_position(rows, [F.desc("age")]).collect()
+    ages = []
+    for path in sorted(written[0].inputFiles()):
+        ages += [r.age for r in spark.read.parquet(path).collect()]
+    assert ages == sorted((i * 37 % 101 for i in range(400)), reverse=True)
 
 
 def test_runtime_schema_from_struct_type(spark):
