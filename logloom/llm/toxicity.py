@@ -133,7 +133,8 @@ def _wide(words) -> bytes:
     So zstandard finds beginnings and whole words again, and not the same syllables elsewhere.
     """
     parts = [np.frombuffer(f" {word} ".encode("utf-32-le"), "<u4") for word in words]
-    return b"".join([(part + np.resize(_PLACES, len(part))).tobytes() for part in parts])
+    places = lambda n: _PLACES[:n] if n <= len(_PLACES) else np.resize(_PLACES, n)
+    return b"".join([(part + places(len(part))).tobytes() for part in parts])
 
 
 def _compressor(content: bytes):
