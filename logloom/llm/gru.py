@@ -30,6 +30,17 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-x))
 
 
+def _softmax(scores, place, columns):
+    """Of each column the log of the share at ``place``, and all shares less one there; ``scores`` is used up."""
+    scores -= scores.max(axis=0)
+    logs = scores[place, columns]
+    shares = np.exp(scores, out=scores)
+    total = shares.sum(axis=0)
+    shares /= total
+    shares[place, columns] -= 1
+    return logs - np.log(total), shares
+
+
 class GatedModel:
     """``class_of`` gives each token's class; words of one class have neighbouring numbers, and the
     ``words`` first tokens are frequent words. ``counts`` are the tokens' counts in the corpus."""
@@ -49,55 +60,56 @@ class GatedModel:
             "word_bias": np.log((counts[:words] + 1) / in_class[class_of[:words]]).astype(np.float32),
         }
 
-    def _step(self, h, token):
-        w = self.weights
-        a, u = w["token"][token], h @ w["state"]
+    def _step(self, h, a):
+        """The next state; ``a`` are the input weights of the tokens read."""
+        u = h @ self.weights["state"]
         gates = _sigmoid(a[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
-        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        n = np.tanh(a[:, 2 * HIDDEN :] + r * u[:, 2 * HIDDEN :])
-        return n + z * (h - n), (z, r, n, u[:, 2 * HIDDEN :])
+        z, r, u = gates[:, :HIDDEN], gates[:, HIDDEN:], u[:, 2 * HIDDEN :]
+        n = np.tanh(a[:, 2 * HIDDEN :] + r * u)
+        return n + z * (h - n), (z, r, n, u)
 
     def _output(self, h, token, gradients=None):
-        """Log-probability of each token after state ``h``; with ``gradients``, also d(-sum)/dh."""
-        w, rows = self.weights, np.arange(len(h))
-        scores = h @ w["class"] + w["class_bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        shares = np.exp(scores)
-        total = shares.sum(axis=1, keepdims=True)
-        kind = self.class_of[token]
-        result = scores[rows, kind] - np.log(total[:, 0])
-        back = None
+        """Log-probability of each token after state ``h``; with ``gradients``, also d(-sum)/dh.
+
+        Tokens are ordered by class, and have a column each, so that sums over a class run along the rows.
+        """
+        w, kind = self.weights, self.class_of[token]
+        order = np.argsort(kind, kind="stable")
+        token, kind, h = token[order], kind[order], h[order]
+        columns, across = np.arange(len(h)), np.ascontiguousarray(h.T)
+        logs, shares = _softmax(w["class"].T @ across + w["class_bias"][:, None], kind, columns)
         if gradients is not None:
-            shares /= total
-            shares[rows, kind] -= 1
-            back = shares @ w["class"].T
-            gradients["class"] += h.T @ shares
-            gradients["class_bias"] += shares.sum(axis=0)
-        frequent = np.flatnonzero(token < self.words)
-        frequent = frequent[np.argsort(kind[frequent], kind="stable")]
-        cuts = np.searchsorted(kind[frequent], np.arange(len(self.edges)))
-        for c in range(len(self.edges) - 1):
-            own, low, high = frequent[cuts[c] : cuts[c + 1]], self.edges[c], self.edges[c + 1]
-            if not len(own) or high - low < 2:
+            back = shares.T @ w["class"].T
+            gradients["class"] += across @ shares.T
+            gradients["class_bias"] += shares.sum(axis=1)
+        cuts = np.searchsorted(kind, np.arange(len(self.edges))).tolist()
+        for c, (low, high) in enumerate(zip(self.edges[:-1].tolist(), self.edges[1:].tolist())):
+            start, end = cuts[c], cuts[c + 1]
+            if start == end or high - low < 2:
                 continue
-            scores = h[own] @ w["word"][:, low:high] + w["word_bias"][low:high]
-            scores -= scores.max(axis=1, keepdims=True)
-            shares, place = np.exp(scores), (np.arange(len(own)), token[own] - low)
-            total = shares.sum(axis=1, keepdims=True)
-            result[own] += scores[place] - np.log(total[:, 0])
+            scores = w["word"][:, low:high].T @ across[:, start:end] + w["word_bias"][low:high, None]
+            own, shares = _softmax(scores, token[start:end] - low, columns[: end - start])
+            logs[start:end] += own
             if gradients is not None:
-                shares /= total
-                shares[place] -= 1
-                back[own] += shares @ w["word"][:, low:high].T
-                gradients["word"][:, low:high] += h[own].T @ shares
-                gradients["word_bias"][low:high] += shares.sum(axis=0)
-        return result, back
+                back[start:end] += shares.T @ w["word"][:, low:high].T
+                gradients["word"][:, low:high] += across[:, start:end] @ shares.T
+                gradients["word_bias"][low:high] += shares.sum(axis=1)
+        result = np.empty_like(logs)
+        result[order] = logs
+        if gradients is None:
+            return result, None
+        placed = np.empty_like(back)
+        placed[order] = back
+        return result, placed
 
     def _windows(self, texts: list[np.ndarray], lanes: int):
-        """(tokens, text number or -1, starts) of each window, steps by lanes."""
+        """(tokens, text number or -1, starts) of each window, steps by lanes; the longest lanes come first,
+        and those that have ended are left out."""
         dealt = deal_lanes([len(t) for t in texts], lanes)
-        longest = max(sum(len(texts[i]) for i in lane) for lane in dealt)
-        longest = -(-longest // STEPS) * STEPS
+        load = np.array([sum(len(texts[i]) for i in lane) for lane in dealt])
+        by_load = np.argsort(-load, kind="stable")
+        dealt, load = [dealt[lane] for lane in by_load], load[by_load]
+        longest = -(-int(load[0]) // STEPS) * STEPS
         tokens, owner = np.zeros((longest, len(dealt)), np.int32), np.full((longest, len(dealt)), -1, np.int32)
         first = np.zeros((longest, len(dealt)), bool)
         for lane, own in enumerate(dealt):
@@ -108,19 +120,20 @@ class GatedModel:
                 first[at : at + 1, lane] = True
                 at = end
         for at in range(0, longest, STEPS):
-            yield tokens[at : at + STEPS], owner[at : at + STEPS], first[at : at + STEPS]
+            still = int((load > at).sum())
+            yield tokens[at : at + STEPS, :still], owner[at : at + STEPS, :still], first[at : at + STEPS, :still]
 
     def log_likelihood(self, texts: list[np.ndarray], lanes: int = 256) -> np.ndarray:
         """Natural log-probability of each text's tokens."""
         total = np.zeros(len(texts))
         h = None
         for tokens, owner, first in self._windows(texts, lanes) if texts else ():
-            h = np.zeros((tokens.shape[1], HIDDEN), np.float32) if h is None else h
-            states = np.empty((*tokens.shape, HIDDEN), np.float32)
+            h = np.zeros((tokens.shape[1], HIDDEN), np.float32) if h is None else h[: tokens.shape[1]]
+            states, read = np.empty((*tokens.shape, HIDDEN), np.float32), self.weights["token"][tokens]
             for t in range(STEPS):
                 h[first[t]] = 0
                 states[t] = h
-                h, _ = self._step(h, tokens[t])
+                h, _ = self._step(h, read[t])
             real = owner >= 0
             found, _ = self._output(states[real], tokens[real])
             total += np.bincount(owner[real], found, len(texts))
@@ -129,36 +142,46 @@ class GatedModel:
     def gradients(self, h, tokens, owner, first):
         """Gradients of a window's -log-probability, cut off at its start, and the state at its end."""
         w, grown = self.weights, {k: np.zeros_like(v) for k, v in self.weights.items()}
-        states, kept = np.empty((*tokens.shape, HIDDEN), np.float32), []
+        states, kept, read = np.empty((*tokens.shape, HIDDEN), np.float32), [], w["token"][tokens]
+        goes_on = (~first[:, :, None]).astype(np.float32)
         for t in range(STEPS):
-            h = np.where(first[t][:, None], np.float32(0), h)
-            states[t] = h
-            h, parts = self._step(h, tokens[t])
+            states[t] = h = h * goes_on[t]
+            h, parts = self._step(h, read[t])
             kept.append(parts)
         real, out = owner >= 0, np.zeros_like(states)
         out[real] = self._output(states[real], tokens[real], grown)[1]
-        back, inputs = np.zeros_like(h), np.empty((*tokens.shape, 3 * HIDDEN), np.float32)
+        back, from_state = np.zeros_like(h), np.ascontiguousarray(w["state"].T)
+        inputs, recurrent = np.empty((2, *tokens.shape, 3 * HIDDEN), np.float32)
         for t in reversed(range(STEPS)):
-            (z, r, n, u), before = kept[t], states[t]
-            dn = back * (1 - z) * (1 - n * n)
-            inputs[t] = np.concatenate([back * (before - n) * z * (1 - z), dn * u * r * (1 - r), dn], axis=1)
-            du = inputs[t].copy()
-            du[:, 2 * HIDDEN :] *= r
-            grown["state"] += before.T @ du
-            back = (back * z + du @ w["state"].T + out[t]) * ~first[t][:, None]
-        np.add.at(grown["token"], tokens.ravel(), inputs.reshape(-1, 3 * HIDDEN))
+            (z, r, n, u), du = kept[t], recurrent[t]
+            through = back * z
+            dn = (back - through) * (1 - n * n)
+            du[:, :HIDDEN] = (states[t] - n) * through * (1 - z)
+            du[:, 2 * HIDDEN :] = dr = dn * r
+            du[:, HIDDEN : 2 * HIDDEN] = dr * u * (1 - r)
+            inputs[t, :, 2 * HIDDEN :] = dn
+            back = (through + du @ from_state + out[t]) * goes_on[t]
+        inputs[:, :, : 2 * HIDDEN] = recurrent[:, :, : 2 * HIDDEN]
+        grown["state"] += states.reshape(-1, HIDDEN).T @ recurrent.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(tokens, axis=None, kind="stable")
+        met, starts = np.unique(tokens.ravel()[order], return_index=True)
+        grown["token"][met] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], starts)
         return grown, h
 
-    def train(self, texts: list[np.ndarray], lanes: int = 64, rate: float = 0.05) -> None:
-        """One pass over ``texts`` by truncated backpropagation, with Adagrad steps."""
-        seen, h = {k: np.full_like(v, 1e-2) for k, v in self.weights.items()}, None
+    def train(self, texts: list[np.ndarray], lanes: int = 64, rate: float = 0.05, seen: dict | None = None) -> dict:
+        """One pass over ``texts`` by truncated backpropagation, with Adagrad steps.
+
+        Returns the sums that set the steps' size; given as ``seen``, they let the next texts go on from there.
+        """
+        seen, h = seen or {k: np.full_like(v, 1e-2) for k, v in self.weights.items()}, None
         for tokens, owner, first in self._windows(texts, lanes) if texts else ():
-            h = np.zeros((tokens.shape[1], HIDDEN), np.float32) if h is None else h
+            h = np.zeros((tokens.shape[1], HIDDEN), np.float32) if h is None else h[: tokens.shape[1]]
             grown, h = self.gradients(h, tokens, owner, first)
             for name, gradient in grown.items():
                 gradient /= max(tokens.shape[1], 8)
                 seen[name] += gradient * gradient
                 self.weights[name] -= rate * gradient / np.sqrt(seen[name])
+        return seen
 
     def flat(self) -> np.ndarray:
         return np.concatenate([v.ravel() for v in self.weights.values()])

@@ -1,7 +1,7 @@
 """Scoring texts with a recurrent language model learned from the corpus.
 
-``learn`` counts every word of the training texts, then trains the gated model of ``gru.py`` on a share
-of them: learners work through texts of their own and their weights are averaged. The model
+``learn`` counts every word of the training texts, then trains the gated model of ``gru.py`` on all of
+them: learners work through texts of their own and their weights are averaged. The model
 predicts frequent words directly. Of other words it predicts the last letter, and the word's share of all
 words with that ending comes from the counts, so every word of every text has a probability.
 
@@ -30,8 +30,8 @@ END = " "
 #: The most words that travel with the model, those it predicts directly, and the endings told apart.
 COMMON, FREQUENT, ENDINGS = 100_000, 1500, 30
 
-#: A learner with fewer tokens reads its texts again, up to 20 times.
-ENOUGH = 500_000
+#: A learner with fewer tokens reads its texts again, up to 20 times; it holds about ``BATCH`` tokens at a time.
+ENOUGH, BATCH = 500_000, 2_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -70,6 +70,7 @@ class LanguageModel:
     ending_size: np.ndarray  # occurrences + distinct words + 1 of each kind of other words
     total: int
     distinct: int
+    trained: int = 0  # tokens that the network has learned from
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Tokens for the network, places of the common words, and the other words."""
@@ -120,33 +121,43 @@ def _vocabulary(counts: DataFrame) -> LanguageModel:
     return LanguageModel(network, {w.encode(): i for i, w in enumerate(words)}, kind, n, endings, size + 1, sums[0], sums[1])
 
 
-def learn(documents: DataFrame, text: str = "text", share: float = 0.05, least: int = 2000, per_learner: int = 1000) -> tuple[LanguageModel, DataFrame]:
+def learn(documents: DataFrame, text: str = "text", per_learner: int = 4000) -> tuple[LanguageModel, DataFrame]:
     """The model and the counts (word, n) of all training ``documents``.
 
-    The network sees ``share`` of the texts, chosen by their hash, but ``least`` texts if there are so
-    many; ``per_learner`` of them go to each learner. Without any text every word is equally unknown.
+    The network is trained on every text; ``per_learner`` of them go to each learner. Without any text every
+    word is equally unknown.
     """
     counts = word_counts(documents, text)
     model = _vocabulary(counts)
     texts = int(model.counts[0])  # each has one end
-    share = min(1.0, max(share, least / max(texts, 1)))
-    some = documents.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text", F.lit("learn")), F.lit(1_000_000)) < int(share * 1_000_000))
     shared = send(documents.sparkSession, model)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         network = shared.value.network
-        start = network.flat()
-        own = [shared.value.encode(value)[0] for batch in batches for value in batch["text"]]
-        if seen := sum(map(len, own)):
-            for _ in range(min(20, max(1, ENOUGH // seen))):
+        start, steps, seen = network.flat(), None, 0
+        own, held = [], 0
+        for value in (value for batch in batches for value in batch["text"]):
+            own.append(shared.value.encode(value)[0])
+            held += len(own[-1])
+            if held >= BATCH:
+                steps = network.train(own, seen=steps)
+                own, held, seen = [], 0, seen + held
+        if seen and held:
+            network.train(own, seen=steps)
+        elif held:
+            for _ in range(min(20, max(1, ENOUGH // held))):
                 network.train(own)
-            yield pd.DataFrame({"weights": [network.flat()], "seen": [seen]})
+        if seen + held:
+            yield pd.DataFrame({"weights": [network.flat()], "seen": [seen + held]})
         network.set_flat(start)  # a worker may serve several learners
 
-    learned = some.repartition(max(1, round(share * texts / per_learner))).mapInPandas(train, "weights array<float>, seen long")
+    dealt = documents.select(F.col(text).alias("text")).repartition(max(1, round(texts / per_learner)))
+    learned = dealt.mapInPandas(train, "weights array<float>, seen long")
     learned = learned.select("seen", F.posexplode("weights").alias("at", "weight")).groupBy("at")
-    weights = learned.agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight")).orderBy("at").toPandas()
+    mean = F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")
+    weights = learned.agg(mean.alias("weight"), F.sum("seen").alias("seen")).orderBy("at").toPandas()
     if len(weights):
+        model.trained = int(weights["seen"][0])
         model.network.set_flat(weights["weight"].to_numpy())
     return model, counts
 
