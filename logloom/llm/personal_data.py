@@ -5,7 +5,8 @@ point to the same value wherever they occur: a name next to its only phone numbe
 word reveals is estimated from the whole corpus. With P the share of a value's mentions among all
 words, a word that stands near the value in c of its f occurrences tells log(c / f / P) of the -log P
 that there is to know; from ``disclosure`` of it on, the word is removed too where it stands near the
-value. Contexts that are copies of each other count once, and values with few contexts reveal nothing.
+value. All of this is counted over distinct texts, so copies change nothing, and a word that stands near a
+value in few different contexts does not reveal it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -71,9 +72,14 @@ def _near(text: str, start: int, end: int, reach: int = REACH) -> list[tuple[int
         width *= 4
 
 
+def _copy(text: str) -> Column:
+    """A hash that equal texts share."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
 def mentions(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(row, doc_id, values, near): of each text the values (kind, start, end), and each word near one
-    as (entity, context, word, start, end)."""
+    """(row, doc_id, copy, values, near): of each text a hash, the values (kind, start, end), and each word near
+    one as (entity, at, context, word, start, end), where ``at`` is the value's start."""
 
     def one(text: str | None):
         values, near = find_values(text or ""), []
@@ -82,10 +88,10 @@ def mentions(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
             around = [text[a:b].encode().lower() for a, b in places]
             context = xxh64_intdigest(b" ".join(around)) >> 1
             value = _NOT_DIGIT.sub("", text[start:end]) if kind > 1 else text[start:end].lower()
-            near += [(f"{KINDS[kind]}:{value}", context, w.decode(), a, b) for w, (a, b) in zip(around, places)]
+            near += [(f"{KINDS[kind]}:{value}", start, context, w.decode(), a, b) for w, (a, b) in zip(around, places)]
         return values, near
 
-    kinds = "values array<struct<kind:int,start:int,end:int>>, near array<struct<entity:string,context:long,word:string,start:int,end:int>>"
+    kinds = "values array<struct<kind:int,start:int,end:int>>, near array<struct<entity:string,at:int,context:long,word:string,start:int,end:int>>"
 
     @F.pandas_udf(kinds)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -93,23 +99,28 @@ def mentions(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
             yield pd.DataFrame([one(text) for text in batch], columns=["values", "near"])
 
     let_import(documents.sparkSession)
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), found(F.col(text)).alias("found"))
-    return materialize(rows.select("row", "doc_id", "found.*"), "mentions")
+    row, copy = F.monotonically_increasing_id().alias("row"), _copy(text).alias("copy")
+    rows = documents.select(row, F.col(doc_id).alias("doc_id"), copy, found(F.col(text)).alias("found"))
+    return materialize(rows.select("row", "doc_id", "copy", "found.*"), "mentions")
 
 
 def revealing_words(documents: DataFrame, text: str, near: DataFrame, disclosure: float, least_contexts: int) -> DataFrame:
-    """(entity, word): words that reveal a value, by their counts in all ``documents``."""
+    """(entity, word): words that reveal a value, by their counts in all distinct texts of ``documents``."""
     contexts = near.select("entity", "context", "word").distinct()
-    pairs = contexts.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_contexts)
-    pairs = materialize(pairs, "candidate-words")
+    pairs = contexts.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") >= least_contexts)
+    pairs = materialize(pairs.select("entity", "word"), "candidate-words")
     if pairs.isEmpty():
-        return pairs.select("entity", "word")
-    wanted = pairs.select("word").distinct()
-    everywhere = documents.select(F.explode(words(F.col(text))).alias("word"))
-    total = documents.agg(F.sum(F.size(words(F.col(text)))).alias("total"))
-    often = everywhere.join(wanted, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("often"))
-    mentioned = contexts.groupBy("entity").agg(F.count_distinct("context").alias("mentioned"))
-    known = pairs.join(often, "word").join(mentioned, "entity").crossJoin(F.broadcast(total))  # total is one row
+        return pairs
+    places = near.select("entity", "word", "copy", "start").distinct().join(pairs, ["entity", "word"], "left_semi")
+    together = places.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"))
+    mentioned = near.select("entity", "copy", "at").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("mentioned"))
+    texts = documents.groupBy(_copy(text).alias("copy")).agg(F.count(F.lit(1)).alias("copies"), F.max(F.size(words(F.col(text)))).alias("size"))
+    texts = materialize(texts, "distinct-texts")
+    total = texts.agg(F.sum("size").alias("total"))
+    everywhere = documents.select(_copy(text).alias("copy"), F.explode(words(F.col(text))).alias("word"))
+    often = everywhere.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("copy", "word").agg(F.count(F.lit(1)).alias("n"))
+    often = often.join(texts, "copy").groupBy("word").agg(F.sum(F.col("n") / F.col("copies")).alias("often"))
+    known = together.join(often, "word").join(mentioned, "entity").crossJoin(F.broadcast(total))  # total is one row
     share = F.col("mentioned") / F.col("total")
     told = F.log(F.least(F.col("together") / F.col("often"), F.lit(1.0)) / share)
     return known.where(told >= disclosure * -F.log(share)).select("entity", "word")
@@ -123,7 +134,7 @@ def personal_data(
     ``kind`` is a place in ``KINDS``; the last one marks revealing words. Null counts as empty.
     """
     found = mentions(documents, doc_id, text)
-    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
+    near = found.select("row", "copy", F.explode("near").alias("near")).select("row", "copy", "near.*")
     telling = revealing_words(documents, text, near, disclosure, least_contexts)
     terms = near.join(telling, ["entity", "word"], "left_semi").groupBy("row")
     terms = terms.agg(F.collect_set(F.struct(F.lit(4).alias("kind"), "start", "end")).alias("terms"))

@@ -54,3 +54,13 @@ def test_revealing_words(spark):
     clean = sanitised(texts[0], rows[0])
     assert "zx@" not in clean and "Zorblax" not in clean and "reach  at [email] or" in clean
     assert personal_data(samples.documents(spark, texts).limit(0)).count() == 0
+
+
+def test_copies_do_not_hide_revealing_words(spark):
+    rng = random.Random(9)
+    texts = [f"{samples.prose(rng, 30)} call Zorblax on +49 30 1234567 or {samples.prose(rng, 30)}" for _ in range(6)]
+    texts = [text for i, text in enumerate(texts) for _ in range(3 + 20 * (i == 0))]
+    texts += [f"{samples.prose(rng, 30)} call on or {samples.prose(rng, 5)}" for _ in range(60)]
+    for r in personal_data(samples.documents(spark, texts)).collect():
+        terms = {texts[r.doc_id][a:b] for kind, a, b in r.spans if kind == 4}
+        assert terms == ({"Zorblax"} if "Zorblax" in texts[r.doc_id] else set())
