@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from logloom.llm.text import words
+from logloom.llm.text import unused, words
 from logloom.llm.workers import let_import
 from logloom.session import materialize
 
@@ -151,3 +151,21 @@ def sanitised(text: str, spans) -> str:
             out += [text[last:start], "" if KINDS[kind] == "term" else f"[{KINDS[kind]}]"]
         last = max(last, end)
     return "".join([*out, text[last:]])
+
+
+def sanitised_documents(documents: DataFrame, text: str = "text", disclosure: float = 0.95, least_contexts: int = 3) -> DataFrame:
+    """``documents`` with every text ``sanitised``; null stays null.
+
+    The documents are stored once with a number each, since their own ids may repeat or be missing.
+    """
+    row, spans = unused(documents, "row"), unused(documents, "spans")
+    stored = materialize(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = personal_data(stored, row, text, disclosure, least_contexts).select(F.col("doc_id").alias(row), F.col("spans").alias(spans))
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series, kinds: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(texts, kinds, starts, ends)
+        return pd.Series([None if t is None else sanitised(t, list(zip(k, a, b))) for t, k, a, b in rows], dtype=object)
+
+    parts = [F.col(f"{spans}.{part}") for part in ("kind", "start", "end")]
+    return stored.join(found, row).withColumn(text, clean(F.col(text), *parts)).select(*documents.columns)

@@ -8,7 +8,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logloom.llm.personal_data import _luhn, find_values, personal_data, sanitised
+from logloom.llm.personal_data import _luhn, find_values, personal_data, sanitised, sanitised_documents
 
 from tests.llm import samples
 
@@ -64,3 +64,14 @@ def test_copies_do_not_hide_revealing_words(spark):
     for r in personal_data(samples.documents(spark, texts)).collect():
         terms = {texts[r.doc_id][a:b] for kind, a, b in r.spans if kind == 4}
         assert terms == ({"Zorblax"} if "Zorblax" in texts[r.doc_id] else set())
+
+
+def test_sanitised_documents(spark):
+    rng = random.Random(10)
+    texts = [f"é😀 {samples.prose(rng, 30)} ask Zorblax at zx@mail.example or {samples.prose(rng, 30)}" for _ in range(6)]
+    texts += [f"{samples.prose(rng, 30)} ask at or {samples.prose(rng, 5)}" for _ in range(60)] + samples.ODD_TEXTS
+    docs = samples.documents(spark, texts, ids=[None, 1, 1, *range(3, len(texts))], extra="spans")
+    clean = sanitised_documents(docs)
+    assert clean.columns == docs.columns
+    expected = [t and t.replace("Zorblax", "").replace("zx@mail.example", "[email]") for t in texts]
+    assert sorted((r.text for r in clean.collect()), key=str) == sorted(expected, key=str)
