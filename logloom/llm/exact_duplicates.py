@@ -16,11 +16,14 @@ from logloom.llm.text import lower_ascii, unused
 from logloom.session import materialize
 
 
-def digest_runs(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(row, run, doc, digest, size) of every row, stored as one sorted run per input partition."""
+def digest_runs(documents: DataFrame, doc_id: str, text: str, row: str | None = None) -> DataFrame:
+    """(row, run, doc, digest, size) of every row, stored as one sorted run per input partition.
+
+    ``row`` names a column that tells the rows apart; without it they are numbered here.
+    """
     plain = lower_ascii(F.coalesce(text, F.lit("")))
     rows = documents.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
         F.spark_partition_id().alias("run"),
         F.col(doc_id).alias("doc"),
         F.sha2(plain, 256).alias("digest"),
@@ -44,7 +47,7 @@ def merge_runs(runs: DataFrame, keep: str = "largest", fan_in: int = 32) -> Data
 
 
 def duplicate_groups(
-    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: str = "largest", fan_in: int = 32
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: str = "largest", fan_in: int = 32, row: str | None = None
 ) -> DataFrame:
     """One row per input row: (row, doc_id, keep_id, group_size, kept, text_sha256).
 
@@ -52,7 +55,7 @@ def duplicate_groups(
     the ``keep`` ("largest" or "smallest") id stays; rows without an id stay only among themselves,
     and of rows with the same id and text exactly one stays. An empty table gives an empty result.
     """
-    runs = digest_runs(documents, doc_id, text)
+    runs = digest_runs(documents, doc_id, text, row)
     groups = merge_runs(runs, keep, fan_in)
     return runs.join(groups, ["digest", "size"]).select(
         "row",
@@ -67,9 +70,10 @@ def duplicate_groups(
 def drop_exact_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: str = "largest") -> DataFrame:
     """The rows of ``documents`` that stay, with all their columns.
 
-    Rows are told apart by their place in the input, so ``documents`` must be a stored table.
+    The documents are stored once with a number each: ids may repeat or be missing, and a number given
+    while reading would change when Spark splits the input differently for the next read.
     """
-    gone = duplicate_groups(documents, doc_id, text, keep).where(~F.col("kept")).select(F.col("row").alias("gone_row"))
     row = unused(documents, "row")
-    numbered = documents.withColumn(row, F.monotonically_increasing_id())
+    numbered = materialize(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    gone = duplicate_groups(numbered, doc_id, text, keep, row=row).where(~F.col("kept")).select(F.col("row").alias("gone_row"))
     return numbered.join(gone, numbered[row] == gone["gone_row"], "left_anti").drop(row)

@@ -72,7 +72,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ","
     )
     values = F.filter("spans", lambda s: s["kind"] < 4)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{personal_data.KINDS[k]}") for k in range(4)]
+    of_kind = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
+    counts = [of_kind(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(listed(values), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 

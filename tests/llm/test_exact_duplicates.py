@@ -41,3 +41,20 @@ def test_one_of_repeated_rows_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.text or "", r.doc_id or 0) for r in kept.collect()) in ([("", 5), ("a", 3), ("b", 0)], [("", 5), ("A", 3), ("b", 0)])
     assert drop_exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_no_text_is_lost_when_the_input_is_split_differently(spark, scratch):
+    texts = [f"text {i % 700}" for i in range(3000)]
+    path = f"{scratch}/documents.parquet"
+    samples.documents(spark, texts).coalesce(1).write.option("parquet.block.size", 4096).parquet(path)
+    split, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    open_cost, cost_before = "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set(open_cost, "0")
+        spark.conf.set(split, "4096")
+        kept = drop_exact_duplicates(spark.read.parquet(path))
+        spark.conf.set(split, "1g")
+        assert sorted(r.text for r in kept.collect()) == sorted(set(texts))
+    finally:
+        spark.conf.set(split, before)
+        spark.conf.set(open_cost, cost_before)
