@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import byte_bpe, decontamination, exact_duplicates, language_model, near_duplicates, personal_data, token_files, toxicity, warc
+from logloom.llm import byte_bpe, decontamination, exact_duplicates, language_model, near_duplicates, personal_data, source_mixing, token_files, toxicity, warc
 from logloom.sources.tables import read_table
 
 
@@ -97,3 +97,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, counts = language_model.learn(documents.where(~in_fold("doc_id", 7, 2)))
     scores = language_model.score(documents, model, counts)
     return scores.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes from every document, sources weighing 5, 2 and 1 in turn."""
+    plan = source_mixing.planned_copies(read_table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, repeats=2)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
