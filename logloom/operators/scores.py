@@ -8,7 +8,9 @@ the list is expanded from those counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.ordering import ranked_top
@@ -98,3 +100,22 @@ def score_lines(joined: DataFrame) -> DataFrame:
         "id",
         F.concat(F.col("score").cast("string"), F.lit(": "), F.coalesce(F.col("name"), F.lit("null"))).alias("value"),
     )
+
+
+def class_rankings(scores: DataFrame, lowest: int = 0, highest: int = 100) -> DataFrame:
+    """``class, student_id, scored, average, rank``: the students of each class by their average score.
+
+    A score sent twice (same ``score_id``) counts once; scores outside ``lowest`` to ``highest`` and rows without
+    student or score don't count. Class names are compared without outer spaces and the case of A-Z. Equal averages share
+    a rank and the next ranks are skipped.
+
+    Ranks are counted over the different averages of a class, each with its number of students, so no task
+    sorts the students of a large class.
+    """
+    name = F.translate(F.trim("class"), string.ascii_uppercase, string.ascii_lowercase)
+    valid = scores.dropDuplicates(["score_id"]).where(F.col("student_id").isNotNull() & F.col("score").between(lowest, highest))
+    students = valid.groupBy(name.alias("class"), "student_id").agg(F.count("score").alias("scored"), F.avg("score").alias("average"))
+    better = Window.partitionBy("class").orderBy(F.desc("average")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = students.groupBy("class", "average").agg(F.count(F.lit(1)).alias("_n"))
+    ranks = ranks.select("class", "average", (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).cast("int").alias("rank"))
+    return students.join(ranks, ["class", "average"]).select("class", "student_id", "scored", "average", "rank")

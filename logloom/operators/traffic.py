@@ -8,7 +8,9 @@ reaches the shuffle as one partial row per map task, not as its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.ordering import ranked_top
@@ -128,3 +130,34 @@ def status_by_day(parsed_with_status: DataFrame, file: str = "file") -> DataFram
         .groupBy("day", "status")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("upflow").cast("bigint").alias("bytes"))
     )
+
+
+def traffic_spikes(day_totals: DataFrame, factor: float | Decimal = 3, days: int = 7) -> DataFrame:
+    """``day, ip, sum, week_before``: days on which a regular client's total is more than ``factor`` times its
+    average over the ``days`` calendar days before.
+
+    ``day_totals`` has one row (day, ip, sum) per day folder and client. A client is regular on a day if it has a
+    row on each of the days before, so a missing day folder leaves the following days without results. The
+    comparison is exact: whole totals are multiplied, no average is rounded.
+    """
+    dated = day_totals.withColumn("_day", F.unix_date(F.try_to_date("day", "yyyy/MM/dd"))).where(F.col("_day").isNotNull())
+    before = Window.partitionBy("ip").orderBy("_day").rangeBetween(-days, -1)  # by calendar, not by row
+    seen = dated.select("day", "ip", "sum", F.sum("sum").over(before).alias("week_before"), F.count(F.lit(1)).over(before).alias("_days"))
+    whole = lambda name: F.col(name).cast("decimal(20,0)")
+    spiked = whole("sum") * days > whole("week_before") * F.lit(Decimal(str(factor)))
+    return seen.where((F.col("_days") == days) & spiked).select("day", "ip", "sum", "week_before")
+
+
+def audit_totals(stored: DataFrame, logged: DataFrame) -> DataFrame:
+    """``ip, stored, logged, difference`` for the IPs whose totals differ or that only one side has.
+
+    ``stored`` are rows of the traffic table (ip, sum), repeats included; ``logged`` are parsed lines (ip, upflow). Both
+    are summed in one grouping, so an IP of either side alone stays, with null for the other.
+    """
+    nothing = F.lit(None).cast("bigint")
+    both = stored.select("ip", F.col("sum").alias("stored"), nothing.alias("logged")).unionByName(
+        logged.select("ip", nothing.alias("stored"), F.col("upflow").alias("logged"))
+    )
+    totals = both.groupBy("ip").agg(F.sum("stored").alias("stored"), F.sum("logged").alias("logged"))
+    difference = F.coalesce("stored", F.lit(0)) - F.coalesce("logged", F.lit(0))
+    return totals.where(~F.col("stored").eqNullSafe(F.col("logged"))).select("ip", "stored", "logged", difference.alias("difference"))

@@ -19,7 +19,7 @@ from logloom.operators import access_log as logs
 from logloom.operators import traffic
 from logloom.session import materialize, run_dir
 from logloom.sinks import text as text_sink
-from logloom.sinks import traffic_table
+from logloom.sinks import log_archive, traffic_table
 from logloom.sources.tables import read_table
 from logloom.sources.text import day_folder, folder_day, in_day_folder, read_day_folder
 
@@ -194,6 +194,19 @@ def upflow_merge(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -
     return spark.table(name)
 
 
+def upflow_audit(spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """``ip, stored, logged, difference`` of the IPs whose total in the traffic table differs from the log.
+
+    ``first`` and ``last`` bound the day folders that the table should hold; by default it should hold all.
+    """
+    lines, day = access_lines(spark, tables_dir), folder_day(F.col("file"))
+    if first:
+        lines = lines.where(day >= day_folder(first))
+    if last:
+        lines = lines.where((day <= day_folder(last)) & (day != ""))
+    return traffic.audit_totals(read_table(spark, tables_dir, "upflow"), logs.parse_access_log(lines))
+
+
 def _days(first: str, last: str) -> list[str]:
     start = dt.datetime.strptime(day_folder(first), "%Y/%m/%d").date()
     end = dt.datetime.strptime(day_folder(last), "%Y/%m/%d").date()
@@ -303,6 +316,22 @@ def access_log_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
     return logs.quality_by_day(access_lines(spark, tables_dir))
 
 
+def access_log_archive(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
+    """``file, byte_offset, ip, date, url, upflow``: the archive of the whole log, filed by stamped day.
+
+    All day folders but the last are loaded at once; the last one is added by itself, as a daily run would do,
+    and then loaded again, as after a failed run.
+    """
+    archive = archive or run_dir(spark, "log-archive")
+    lines, day = access_lines(spark, tables_dir), folder_day(F.col("file"))
+    newest = lines.agg(F.max(day)).first()[0]
+    if newest:
+        log_archive.load_folders(lines.where(day < newest), archive)
+        for _ in range(2):
+            log_archive.load_folders(lines, archive, [newest])
+    return log_archive.read_archive(spark, archive)
+
+
 # --- totals over the whole log ------------------------------------------------------------
 
 
@@ -315,6 +344,12 @@ def traffic_by_day_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.bytes_by_day_ip(_parsed(spark, tables_dir))
 
 
+def traffic_spikes(spark: SparkSession, tables_dir: str, factor: float = 3) -> DataFrame:
+    """``day, ip, sum, week_before``: days on which a client that came every day of the week before sent more than
+    ``factor`` times its daily average."""
+    return traffic.traffic_spikes(traffic.bytes_by_day_ip(_parsed(spark, tables_dir)), factor)
+
+
 def traffic_by_stamp_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``date, ip, sum, lines`` per stamped day and IP, late lines gathered from later folders."""
     return traffic.bytes_by_stamp_day(_parsed(spark, tables_dir))

@@ -129,6 +129,26 @@ SELECT day, count(DISTINCT ip) AS ips, count(*) AS lines FROM parsed GROUP BY da
 ACCESS_LOG_STATUS_BY_DAY = ACCESS_LOG_FIELDS + """
 SELECT day, status, count(*) AS requests, CAST(sum(upflow) AS BIGINT) AS bytes FROM parsed GROUP BY day, status"""
 
+ACCESS_LOG_ARCHIVE = ACCESS_LOG_FIELDS + """
+SELECT file, min(byte_offset) AS byte_offset, any_value(ip) AS ip, any_value(date) AS date, any_value(url) AS url,
+       any_value(upflow) AS upflow
+FROM parsed WHERE day <> '' GROUP BY file, line"""
+
+UPFLOW_AUDIT = ACCESS_LOG_FIELDS + """,
+stored AS (SELECT ip, CAST(sum(sum) AS BIGINT) AS stored FROM upflow GROUP BY ip),
+logged AS (SELECT ip, CAST(sum(upflow) AS BIGINT) AS logged FROM parsed GROUP BY ip)
+SELECT ip, stored, logged, coalesce(stored, 0) - coalesce(logged, 0) AS difference
+FROM stored FULL JOIN logged USING (ip) WHERE stored IS DISTINCT FROM logged"""
+
+TRAFFIC_SPIKES = ACCESS_LOG_FIELDS + """,
+totals AS (
+  SELECT day, strptime(day, '%Y/%m/%d')::DATE AS d, ip, CAST(sum(upflow) AS BIGINT) AS sum
+  FROM parsed WHERE day <> '' GROUP BY day, ip)
+SELECT t.day, t.ip, t.sum, CAST(sum(b.sum) AS BIGINT) AS week_before
+FROM totals t JOIN totals b ON b.ip = t.ip AND b.d BETWEEN t.d - 7 AND t.d - 1
+GROUP BY t.day, t.ip, t.sum
+HAVING count(*) = 7 AND t.sum * 7 > 3 * sum(b.sum)"""
+
 # Exact values that the approximate jobs are checked against.
 EXACT_IP_TOTALS = ACCESS_LOG_FIELDS + """
 SELECT ip, CAST(sum(upflow) AS BIGINT) AS total FROM parsed GROUP BY ip"""

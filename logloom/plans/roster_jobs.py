@@ -152,6 +152,11 @@ def top_classes_by_total(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     return scores.top_classes(score_rows(spark, tables_dir), k)
 
 
+def class_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``class, student_id, scored, average, rank``: each class's students by their average score."""
+    return scores.class_rankings(score_rows(spark, tables_dir))
+
+
 def class_score_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.class_quantiles(score_rows(spark, tables_dir))
 

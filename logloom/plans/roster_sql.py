@@ -82,3 +82,15 @@ j AS (SELECT r.id, r.name, s.score FROM roster r JOIN scores s ON CAST(r.id AS B
       WHERE s.score IS NOT NULL)
 SELECT row_number() OVER (ORDER BY score DESC, name, id) AS position, CAST(score AS VARCHAR) || ': ' || name AS value
 FROM j"""
+
+CLASS_RANKINGS = """
+WITH once AS (
+  SELECT DISTINCT ON (score_id) translate(trim(class, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS class,
+         student_id, score
+  FROM scores),
+students AS (
+  SELECT class, student_id, count(*) AS scored, avg(score) AS average
+  FROM once WHERE student_id IS NOT NULL AND score BETWEEN 0 AND 100 GROUP BY class, student_id)
+SELECT class, student_id, scored, average,
+       CAST(rank() OVER (PARTITION BY class ORDER BY average DESC) AS INT) AS rank
+FROM students"""

@@ -7,8 +7,8 @@ are folders of text files, one line per row.
 Sinks:
 * cleaned lines go to a file sink, whose commit log makes each line appear exactly once;
 * running totals (per IP, per word) are stateful aggregations in update mode; every
-  micro-batch writes the rows it changed to ``<out>/batch=<id>``, replacing that folder if
-  the batch is replayed after a restart, and the current table is the latest row per key;
+  micro-batch stores the rows it changed (see ``totals_store``), replacing its own if the batch is
+  replayed after a restart, and the current table is the latest row per key;
 * per-day totals with late lines use an event-time watermark and append mode, so each
   day's rows are written once, when no accepted line can still change them.
 """
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.operators import access_log as logs
 from logloom.operators import words
 from logloom.sources.text import folder_day
+from logloom.streaming import totals_store
 
 LINE_TABLE_SCHEMA = "file string, byte_offset bigint, line string"
 
@@ -91,13 +92,6 @@ def start_log_clean(
 # --- running totals -------------------------------------------------------------------------
 
 
-def _changelog_writer(out: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    return write_batch
-
-
 def start_running_totals(
     totals: DataFrame,
     out: str,
@@ -106,22 +100,15 @@ def start_running_totals(
     processing_time: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, logging each batch's changed rows."""
+    """Run a streaming aggregation in update mode, storing each batch's changed rows."""
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(out))
+        .foreachBatch(lambda changed, batch: totals_store.write_changes(changed, out, batch))
     )
     return _run(writer, available_now, processing_time, state_partitions, totals.sparkSession)
 
 
-def read_running_totals(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table of a running-totals sink: the latest logged row of every key."""
-    log = spark.read.parquet(out)
-    latest = F.max_by(F.struct(*values), F.col("batch").cast("bigint")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def start_traffic_by_ip(
     lines: DataFrame,
     out: str,
@@ -151,7 +138,12 @@ def start_traffic_by_ip(
 
 
 def read_traffic_by_ip(spark: SparkSession, out: str) -> DataFrame:
-    return read_running_totals(spark, out, ["ip"], ["sum", "lines"])
+    return totals_store.read_totals(spark, out, ["ip"], ["sum", "lines"])
+
+
+def compact_traffic_by_ip(spark: SparkSession, out: str) -> bool:
+    """Shrink the stored totals to one row per IP; the stream may be running or stopped."""
+    return totals_store.compact(spark, out, ["ip"], ["sum", "lines"])
 
 
 def start_word_count(
@@ -168,7 +160,7 @@ def start_word_count(
 
 
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
-    return read_running_totals(spark, out, ["word"], ["count"])
+    return totals_store.read_totals(spark, out, ["word"], ["count"])
 
 
 # --- per-day totals with a lateness bound -------------------------------------------------
@@ -260,17 +252,42 @@ def read_late_day_totals(spark: SparkSession, out: str, checkpoint: str, include
     )
 
 
+def start_late_drops(
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    allowed_days: int = 1,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Running ``date, lines, bytes`` totals of what :func:`start_late_day_totals` drops, by stamped day.
+
+    The totals are kept in the query's state, one row per day, so a restart goes on from the last batch and
+    counts no line twice.
+    """
+    late = accepted_and_late(lines, allowed_days)[1]
+    drops = late.groupBy("date").agg(F.count(F.lit(1)).alias("lines"), F.sum("upflow").alias("bytes"))
+    return start_running_totals(drops, out, checkpoint, available_now, processing_time, state_partitions)
+
+
+def read_late_drops(spark: SparkSession, out: str) -> DataFrame:
+    return totals_store.read_totals(spark, out, ["date"], ["lines", "bytes"])
+
+
 __all__ = [
     "log_line_stream",
     "text_line_stream",
     "start_log_clean",
     "start_running_totals",
-    "read_running_totals",
     "start_traffic_by_ip",
     "read_traffic_by_ip",
+    "compact_traffic_by_ip",
     "start_word_count",
     "read_word_count",
     "accepted_and_late",
     "start_late_day_totals",
     "read_late_day_totals",
+    "start_late_drops",
+    "read_late_drops",
 ]

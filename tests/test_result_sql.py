@@ -15,6 +15,8 @@ from logloom.plans import roster_jobs as R
 from logloom.plans import roster_sql as RS
 from logloom.plans import text_jobs as T
 from logloom.plans import text_sql as TS
+from logloom.plans import visit_jobs as V
+from logloom.plans import visit_sql as VS
 
 from . import sql_check
 
@@ -41,6 +43,12 @@ CASES = {
     "url_hits": (A.url_hits, AS.URL_HITS, False),
     "distinct_ips_by_day": (A.distinct_ips_by_day, AS.DISTINCT_IPS_BY_DAY, False),
     "access_log_status_by_day": (A.access_log_status_by_day, AS.ACCESS_LOG_STATUS_BY_DAY, False),
+    "access_log_archive": (A.access_log_archive, AS.ACCESS_LOG_ARCHIVE, False),
+    "traffic_spikes": (A.traffic_spikes, AS.TRAFFIC_SPIKES, False),
+    "upflow_audit": (A.upflow_audit, AS.UPFLOW_AUDIT, False),
+    "visit_sessions": (V.visit_sessions, VS.VISIT_SESSIONS, False),
+    "visit_next_pages": (V.visit_next_pages, VS.VISIT_NEXT_PAGES, False),
+    "visit_report_by_day": (V.visit_report_by_day, VS.VISIT_REPORT_BY_DAY, False),
     "word_count": (T.word_count, TS.WORD_COUNT, False),
     "word_tokens": (T.word_tokens, TS.WORD_TOKENS, False),
     "word_pairs": (T.word_pairs, TS.WORD_PAIRS, False),
@@ -72,6 +80,7 @@ CASES = {
     "class_labels": (R.class_labels, RS.CLASS_LABELS, False),
     "student_score_totals": (R.student_score_totals, RS.STUDENT_SCORE_TOTALS, False),
     "top_classes_by_total": (R.top_classes_by_total, RS.TOP_CLASSES_BY_TOTAL, False),
+    "class_rankings": (R.class_rankings, RS.CLASS_RANKINGS, False),
     "score_report_lines": (R.score_report_lines, RS.SCORE_REPORT_LINES, False),
 }
 

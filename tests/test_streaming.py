@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import access_log as logs
 from logloom.operators import traffic, words
-from logloom.streaming import jobs
+from logloom.streaming import jobs, totals_store
 
 # Made-up log lines for these tests, filed by day folder.
 def _line(ip, stamp, nbytes, url="/a"):
@@ -122,3 +122,76 @@ def test_word_count_stream(spark, scratch):
 def test_batch_and_stream_totals_agree(spark):
     parsed = logs.parse_access_log(_all_lines(spark))
     assert [tuple(r) for r in traffic.bytes_by_ip(parsed).collect()] == [("2.2.2.2", 106), ("1.1.1.1", 24), ("3.3.3.3", 4)]
+
+
+def _traffic(spark, scratch):
+    landing, out, rejects, ck = (os.path.join(scratch, n) for n in ("in", "out", "rej", "ck"))
+    for q in jobs.start_traffic_by_ip(jobs.log_line_stream(spark, landing, max_files_per_trigger=1), out, rejects, ck):
+        q.awaitTermination()
+    return out
+
+
+def _expected_totals(spark, days):
+    rows = [(f"weblogs/{d}/web01.log", i, line) for d in days for i, line in enumerate(DAYS[d])]
+    parsed = logs.parse_access_log(spark.createDataFrame(rows, jobs.LINE_TABLE_SCHEMA))
+    return _rows(parsed.groupBy("ip").agg(F.sum("upflow").alias("sum"), F.count(F.lit(1)).alias("lines")))
+
+
+def test_compacted_totals_hold_one_row_per_ip(spark, scratch):
+    stored = lambda: _rows(totals_store.stored_rows(spark, out).select("ip", "sum", "lines"))
+    days = list(DAYS)
+    for i, day in enumerate(days):
+        _land(spark, os.path.join(scratch, "in"), day)
+        out = _traffic(spark, scratch)
+        expected = _expected_totals(spark, days[: i + 1])
+        assert _rows(jobs.read_traffic_by_ip(spark, out)) == expected
+        if i % 2:
+            assert len(stored()) > len(expected)
+            assert jobs.compact_traffic_by_ip(spark, out)
+            assert stored() == _rows(jobs.read_traffic_by_ip(spark, out)) == expected
+            assert not jobs.compact_traffic_by_ip(spark, out)
+            assert stored() == expected
+
+
+def test_a_stopped_compaction_changes_nothing(spark, scratch):
+    for day in DAYS:
+        _land(spark, os.path.join(scratch, "in"), day)
+    out = _traffic(spark, scratch)
+    expected = _expected_totals(spark, DAYS)
+    # What a compaction leaves that stopped while it was writing: rows, but no mark that they are complete.
+    half = f"{out}/tables/upto=3.half"
+    totals_store.stored_rows(spark, out).drop("batch").limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    assert "_SUCCESS" not in os.listdir(half)
+    assert _rows(jobs.read_traffic_by_ip(spark, out)) == expected
+    assert jobs.compact_traffic_by_ip(spark, out)
+    assert _rows(totals_store.stored_rows(spark, out).select("ip", "sum", "lines")) == expected
+
+
+def test_totals_stay_right_over_many_blocks_of_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(totals_store, "BLOCK", 2)
+    write = lambda batch, rows: totals_store.write_changes(spark.createDataFrame(rows, "k string, v long"), scratch, batch)
+    read = lambda: dict(_rows(totals_store.read_totals(spark, scratch, ["k"], ["v"])))
+    for batch in range(7):
+        write(batch, [("a", batch), (f"b{batch}", 1)])
+        if batch in (2, 3):
+            totals_store.compact(spark, scratch, ["k"], ["v"])
+        assert read() == {"a": batch} | {f"b{i}": 1 for i in range(batch + 1)}
+    write(6, [("a", 6), ("b6", 1)])  # repeated after a restart
+    assert read()["a"] == 6
+
+
+def test_late_drops_and_kept_lines_add_up(spark, scratch):
+    landing, out, late, ck = (os.path.join(scratch, n) for n in ("in", "out", "late", "ck"))
+    drops, drops_ck = os.path.join(scratch, "drops"), os.path.join(scratch, "drops-ck")
+    for day in [*DAYS, None]:  # the last start finds no new files
+        if day:
+            _land(spark, landing, day)
+        stream = lambda: jobs.log_line_stream(spark, landing, max_files_per_trigger=1)
+        for q in (*jobs.start_late_day_totals(stream(), out, late, ck), jobs.start_late_drops(stream(), drops, drops_ck)):
+            q.awaitTermination()
+    assert _rows(jobs.read_late_drops(spark, drops)) == [("2021/11/20", 1, 100)]
+    lines = {}
+    for date, n in [(r.date, r.lines) for r in jobs.read_late_day_totals(spark, out, ck).collect()] + [("2021/11/20", 1)]:
+        lines[date] = lines.get(date, 0) + n
+    parsed = logs.parse_access_log(_all_lines(spark)).where("date != ''")
+    assert lines == dict(_rows(parsed.groupBy("date").count()))
