@@ -55,7 +55,11 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def load_people(lines: DataFrame, value: str = "value") -> DataFrame:
     """``id, name, age`` for every object line; repeated lines give repeated rows."""
-    objects = classify_lines(lines, value).where(F.col("kind") == OBJECT)
+    return read_objects(classify_lines(lines, value).where(F.col("kind") == OBJECT), value)
+
+
+def read_objects(objects: DataFrame, value: str = "value") -> DataFrame:
+    """``id, name, age`` of lines that are known to be object lines."""
     # Exploding a list of one keeps the parsed record as a column, so it is parsed once for all fields.
     objects = objects.select(F.explode(F.array(F.from_json(F.col(value), _PEOPLE_JSON))).alias("_record"))
     rec = F.col("_record")
@@ -77,16 +81,12 @@ def infer_object_schema(spark: SparkSession, object_lines_path: str) -> T.Struct
     Whole numbers give bigint, any fraction or exponent double, text string, mixed kinds
     string, only nulls string; arrays and objects recurse, struct fields in name order. Whole
     numbers beyond 64 bits are bigint too, and a key that only holds ``{}`` is an empty struct. Keys
-    are case-sensitive (``Name`` and ``name`` are two fields), so inference runs with case
-    sensitivity on and the session setting is restored afterwards.
+    are case-sensitive (``Name`` and ``name`` are two fields); inference runs in a session of its own for
+    that, so no setting of ``spark`` changes.
     """
-    key = "spark.sql.caseSensitive"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
-    try:
-        found = spark.read.option("samplingRatio", "1.0").option("lineSep", "\n").json(object_lines_path).schema
-    finally:
-        spark.conf.set(key, before)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    found = exact.read.option("samplingRatio", "1.0").option("lineSep", "\n").json(object_lines_path).schema
     lines = spark.read.option("lineSep", "\n").text(object_lines_path)
     keys = {r[0] for r in lines.select(F.explode(F.json_object_keys("value"))).distinct().collect()}  # as many as the schema has
     fields = [T.StructField(f.name, _whole_as_bigint(f.dataType)) for f in found]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logloom.operators import people
 from logloom.session import materialize, run_dir
@@ -74,23 +75,22 @@ def people_to_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def people_report(lines: DataFrame, out: str) -> DataFrame:
-    """The JSON report over a DataFrame of JSON Lines lines (``value``): writes the object
-    lines, the malformed lines, the inferred schema, all names, names with age plus one,
-    people older than 18 and the count per age to folders under ``out``; returns the count
-    per age read back.
+    """The JSON report over a DataFrame of JSON Lines lines (``value``): writes the lines by kind, the
+    malformed lines, the inferred schema, all names, names with age plus one, people older than 18
+    and the count per age to folders under ``out``; returns the count per age read back.
 
-    The object lines are written once; schema inference and every answer read that folder,
-    and the malformed lines come from the same classification of the input.
+    Each line is classified once, when it is filed under ``lines/kind=<kind>``; everything else reads
+    the lines of its kind from there.
     """
     spark = lines.sparkSession
-    kinds = people.classify_lines(lines)
-    text_sink.write_lines(kinds.where(F.col("kind") == people.OBJECT).select("value"), f"{out}/objects")
-    kinds.where(F.col("kind") == people.MALFORMED).select("value").write.parquet(f"{out}/malformed")
-    objects = text_sink.read_lines(spark, f"{out}/objects")
-    schema = people.infer_object_schema(spark, f"{out}/objects")
+    people.classify_lines(lines).select("value", "kind").write.partitionBy("kind").text(f"{out}/lines")
+    filed = spark.read.schema("value string, kind string").option("lineSep", "\n").text(f"{out}/lines")
+    filed.where(F.col("kind") == people.MALFORMED).select("value").write.parquet(f"{out}/malformed")
+    objects = filed.where(F.col("kind") == people.OBJECT).select("value")
+    schema = T.StructType() if objects.isEmpty() else people.infer_object_schema(spark, f"{out}/lines/kind={people.OBJECT}")
     people.schema_rows(spark, schema).write.parquet(f"{out}/schema")
     # The four answers share the parsed records; they stay cached only while they are written.
-    loaded = people.load_people(objects).cache()
+    loaded = people.read_objects(objects).cache()
     try:
         people.names(loaded).write.parquet(f"{out}/names")
         people.next_ages(loaded).write.parquet(f"{out}/next_age")

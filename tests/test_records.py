@@ -261,3 +261,20 @@ def test_object_with_a_repeated_key_is_an_object(spark):
         '{"id": 4, "age": NaN}': "malformed",
     }
     assert people.load_people(lines).count() == 1
+
+
+def test_people_report_without_objects(spark, scratch):
+    counts = people_jobs.people_report(_lines(spark, ["", "[1]"]), f"{scratch}/report")
+    assert counts.count() == 0
+    assert [r.value for r in spark.read.parquet(f"{scratch}/report/malformed").collect()] == ["[1]"]
+    assert spark.read.parquet(f"{scratch}/report/schema").count() == 0
+
+
+def test_schema_inference_leaves_the_session_alone(spark, scratch, monkeypatch):
+    _lines(spark, ['{"a": 1, "A": "x"}']).write.text(f"{scratch}/objects")
+    conf = type(spark.conf)
+    changed, plain_set = [], conf.set
+    monkeypatch.setattr(conf, "set", lambda self, key, value: (changed.append(self), plain_set(self, key, value)))
+    assert people.infer_object_schema(spark, f"{scratch}/objects").names == ["A", "a"]
+    assert changed and spark.conf not in changed
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
