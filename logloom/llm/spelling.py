@@ -28,8 +28,8 @@ from logloom.session import materialize
 
 #: What a pair stands for: a place between letters, a skipped letter, and one that the same letter comes before.
 BETWEEN, SKIPPED, REPEATED = 0, 1, 2
-#: Letters whose pairs are made at a time.
-CHUNK = 1 << 20
+#: Letters whose pairs are made at a time, and those that a task gets.
+CHUNK, SHARE = 1 << 20, 1 << 19
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -89,7 +89,9 @@ def neighbours(words: DataFrame) -> DataFrame:
                 yield node_pairs(some["id"].to_numpy(), some["word"].to_list())
 
     let_import(words.sparkSession)
-    placed = words.select("id", "word").mapInPandas(pairs, "before long, after long, id long, kind byte")
+    # A word grows into about twenty times its size in pairs, so tasks get far fewer words than a scan would give them.
+    letters = words.agg(F.sum(F.length("word"))).first()[0] or 0
+    placed = words.select("id", "word").repartition(-(-letters // SHARE) or 1).mapInPandas(pairs, "before long, after long, id long, kind byte")
     met = placed.groupBy("before", "after").agg(F.collect_list(F.struct("id", "kind")).alias("met")).where(F.size("met") > 1)
 
     # Of a letter's repeats only the first counts as inserted, so every two neighbours meet once.
