@@ -117,11 +117,22 @@ def revealing_words(documents: DataFrame, text: str, near: DataFrame, disclosure
     texts = documents.groupBy(_copy(text).alias("copy")).agg(F.count(F.lit(1)).alias("copies"), F.max(F.size(words(F.col(text)))).alias("size"))
     texts = materialize(texts, "distinct-texts")
     total = texts.agg(F.sum("size").alias("total"))
-    everywhere = documents.select(_copy(text).alias("copy"), F.explode(words(F.col(text))).alias("word"))
-    often = everywhere.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("copy", "word").agg(F.count(F.lit(1)).alias("n"))
-    often = often.join(texts, "copy").groupBy("word").agg(F.sum(F.col("n") / F.col("copies")).alias("often"))
-    known = together.join(often, "word").join(mentioned, "entity").crossJoin(F.broadcast(total))  # total is one row
     share = F.col("mentioned") / F.col("total")
+    known = together.join(mentioned, "entity").crossJoin(F.broadcast(total))  # total is one row
+    known = materialize(known.withColumn("most", F.col("together") / F.pow(share, 1 - disclosure)), "word-limits")
+
+    read = documents.select(_copy(text).alias("copy"), F.explode(F.array(words(F.col(text)))).alias("words"))
+
+    # A word that stands more than ``most`` times in some of the texts can't reveal anything. Most candidates are such
+    # common words, so a part of the texts is counted first and they are left out; the result is the same.
+    part = read.where(F.pmod("copy", F.lit(16)) == 0).join(texts, "copy").select("copies", F.explode("words").alias("word"))
+    seen = part.groupBy("word").agg(F.sum(1 / F.col("copies")).alias("seen"))
+    common = seen.join(known.groupBy("word").agg(F.max("most").alias("most")), "word").where(F.col("seen") > F.col("most") * 1.000001)
+    known = known.join(materialize(common.select("word"), "common-words"), "word", "left_anti")
+
+    everywhere = read.select("copy", F.explode("words").alias("word")).join(known.select("word").distinct(), "word", "left_semi")
+    often = everywhere.groupBy("copy", "word").agg(F.count(F.lit(1)).alias("n")).join(texts, "copy")
+    known = known.join(often.groupBy("word").agg(F.sum(F.col("n") / F.col("copies")).alias("often")), "word")
     told = F.log(F.least(F.col("together") / F.col("often"), F.lit(1.0)) / share)
     return known.where(told >= disclosure * -F.log(share)).select("entity", "word")
 
