@@ -74,7 +74,7 @@ def band_keys(places: np.ndarray, bands: int) -> np.ndarray:
 
 
 def sketches(documents: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
-    """(doc, print, node, n, keys): ``print`` is a hash of the text, ``node`` names the document's shingle set, ``n`` is its size; null for no words."""
+    """(doc, print, name, n, keys): ``print`` is a hash of the text, ``name`` a hash of the document's shingle set, ``n`` is its size; null for no words."""
 
     def one(text: str | None):
         found = shingles(text, width)
@@ -82,25 +82,26 @@ def sketches(documents: DataFrame, doc_id: str, text: str, width: int) -> DataFr
             return None, 0, None
         return xxh3_128_hexdigest(found.tobytes()), len(found), band_keys(sketch(found, BANDS * ROWS), BANDS)
 
-    @F.pandas_udf("node string, n long, keys array<long>")
+    @F.pandas_udf("name string, n long, keys array<long>")
     def made(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([one(text) for text in texts], columns=["node", "n", "keys"])
+        return pd.DataFrame([one(text) for text in texts], columns=["name", "n", "keys"])
 
     rows = documents.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("print"), made(F.col(text)).alias("made"))
     return rows.select("doc", "print", "made.*")
 
 
 def shingle_sets(documents: DataFrame, doc_id: str, text: str, width: int, wanted: DataFrame) -> DataFrame:
-    """(node, own): the full sets of the classes in ``wanted`` (node, first), made from the texts again."""
+    """(node, own): the full sets of the classes in ``wanted`` (node, name, first), made from the texts again."""
 
-    @F.pandas_udf("node string, own array<long>")
+    @F.pandas_udf("name string, own array<long>")
     def made(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(text, width) for text in texts]
-        return pd.DataFrame({"node": [xxh3_128_hexdigest(s.tobytes()) for s in sets], "own": [s.view(np.int64) for s in sets]})
+        return pd.DataFrame({"name": [xxh3_128_hexdigest(s.tobytes()) for s in sets], "own": [s.view(np.int64) for s in sets]})
 
     some = documents.select(F.col(doc_id).alias("first"), F.col(text).alias("text"))
     some = some.join(wanted.select(F.col("first").alias("wanted")).distinct(), F.col("first").eqNullSafe(F.col("wanted")), "left_semi")
-    return some.select(made("text").alias("made")).select("made.*")
+    # Not deterministic, so that conditions on its result stay behind the semi join and only these texts are read.
+    return some.select(made.asNondeterministic()("text").alias("made")).select("made.*").join(wanted.select("name", "node"), "name").select("node", "own")
 
 
 def _linked(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -118,13 +119,13 @@ def first_links(members: DataFrame, leaders: DataFrame, sets: DataFrame, percent
     return both.where(_linked(shared, F.size("a_own"), F.size("b_own"), percent)).select("a", "b").distinct()
 
 
-def block_links(block: pd.DataFrame, percent: int) -> list[tuple[str, str]]:
+def block_links(block: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """Links that join the members (node, component, own) of one block, as few as do.
 
     Members of the block's largest component are joined already, so only the others are compared with all.
     """
     nodes = block["node"].to_numpy()
-    label = np.unique(block["component"].to_numpy().astype(str), return_inverse=True)[1]
+    label = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
     asking = np.flatnonzero(label != np.bincount(label).argmax())
     sizes = block["own"].map(len).to_numpy()
     owner = np.repeat(np.arange(len(block)), sizes)
@@ -164,7 +165,7 @@ def other_links(members: DataFrame, leaders: DataFrame, joined: DataFrame, sets:
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(block_links(block.drop_duplicates("node"), percent), columns=["a", "b"])
 
-    return rest.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(compare, "a string, b string").distinct()
+    return rest.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -177,24 +178,26 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     """
     let_import(documents.sparkSession)
     made = materialize(sketches(documents, doc_id, text, width), "sketches")
-    classes = made.where("node is not null").groupBy("node").agg(F.min("doc").alias("first"), F.first("n").alias("n"), F.first("keys").alias("keys"))
-    members = materialize(classes.select("node", "first", "n", F.explode("keys").alias("bucket")), "buckets")
-    first = F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "node", "n")).alias("head")
-    leaders = members.groupBy("bucket").agg(first, F.count(F.lit(1)).alias("members")).where("members > 1")
-    leaders = materialize(leaders.select("bucket", "members", F.col("head.node").alias("leader"), F.col("head.n").alias("leader_n")), "shared-buckets")
+    classes = made.where("name is not null").groupBy("name").agg(F.min("doc").alias("first"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+    # Stored with short numbers: a class is in as many buckets as there are bands.
+    classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
+    members = classes.select("node", "n", F.explode("keys").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    leaders = leaders.join(classes.select(F.col("node").alias("leader"), F.col("n").alias("leader_n")), "leader")
+    leaders = materialize(leaders, "shared-buckets")
     members = materialize(members.join(leaders.select("bucket"), "bucket", "left_semi"), "shared-members")
-    sets = materialize(shingle_sets(documents, doc_id, text, width, members.select("node", "first")), "shingle-sets")
+    wanted = classes.join(members.select("node").distinct(), "node", "left_semi")
+    sets = materialize(shingle_sets(documents, doc_id, text, width, wanted), "shingle-sets")
     links = materialize(first_links(members, leaders, sets, percent), "first-links")
     joined = connected_components(links)
     more = materialize(other_links(members, leaders, joined, sets, percent), "other-links")
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
-    named = made.where("node is not null").groupBy("node").agg(F.min("doc").alias("first"))
-    placed = named.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = classes.select("name", "node", "first").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = placed.join(smallest, "component").select("node", "component_id")
-    out = made.join(groups, "node", "left")
-    component = F.when(F.col("node").isNull(), F.col("doc")).otherwise(F.col("component_id"))
+    groups = placed.join(smallest, "component").select("name", "component_id")
+    out = made.join(groups, "name", "left")
+    component = F.when(F.col("name").isNull(), F.col("doc")).otherwise(F.col("component_id"))
     return out.select(F.col("doc").alias(doc_id), "print", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc").eqNullSafe(component).alias("kept"))
 
 
