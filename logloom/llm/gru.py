@@ -109,19 +109,18 @@ class GatedModel:
         load = np.array([sum(len(texts[i]) for i in lane) for lane in dealt])
         by_load = np.argsort(-load, kind="stable")
         dealt, load = [dealt[lane] for lane in by_load], load[by_load]
-        longest = -(-int(load[0]) // STEPS) * STEPS
-        tokens, owner = np.zeros((longest, len(dealt)), np.int32), np.full((longest, len(dealt)), -1, np.int32)
-        first = np.zeros((longest, len(dealt)), bool)
-        for lane, own in enumerate(dealt):
-            at = 0
-            for i in own:
-                end = at + len(texts[i])
-                tokens[at:end, lane], owner[at:end, lane] = texts[i], i
-                first[at : at + 1, lane] = True
-                at = end
-        for at in range(0, longest, STEPS):
+        order = [i for lane in dealt for i in lane]
+        sizes = np.array([len(texts[i]) for i in order])
+        token, owner = np.concatenate([texts[i] for i in order]).astype(np.int32), np.repeat(np.array(order, np.int32), sizes)
+        first = np.zeros(len(token) + 1, bool)
+        first[np.cumsum(sizes) - sizes] = True
+        begin = np.cumsum(load) - load
+        for at in range(0, int(load[0]), STEPS):
             still = int((load > at).sum())
-            yield tokens[at : at + STEPS, :still], owner[at : at + STEPS, :still], first[at : at + STEPS, :still]
+            step = at + np.arange(STEPS)[:, None]
+            real = step < load[:still]
+            place = np.where(real, begin[:still] + step, 0)
+            yield np.where(real, token[place], 0), np.where(real, owner[place], -1), real & first[place]
 
     def log_likelihood(self, texts: list[np.ndarray], lanes: int = 256) -> np.ndarray:
         """Natural log-probability of each text's tokens."""

@@ -18,6 +18,8 @@ SPLIT_PATTERN = (
 )
 _WIDE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Longer pieces are encoded each time: they rarely repeat, and in text without spaces every line is one.
+LONGEST_KEPT = 32
 
 
 def ids_to_bytes(ids: list[int]) -> bytes:
@@ -26,14 +28,16 @@ def ids_to_bytes(ids: list[int]) -> bytes:
 
 
 class _Pieces(dict):
-    """Ids of pieces, encoded when first asked for."""
+    """Ids of pieces, encoded when first asked for; long ones are not remembered."""
 
     def __init__(self, encode: Callable[[str], bytes], before: str):
         super().__init__()
         self.encode, self.before = encode, before
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.encode(self.before + piece)
+        ids = self.encode(self.before + piece)
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = ids
         return ids
 
 
