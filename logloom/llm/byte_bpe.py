@@ -98,7 +98,7 @@ class BytePairCoder:
         """This coder with its piece memory, which stays with the Python worker and is never sent."""
         if self.pretokens is None:
             self.pretokens = regex.compile(SPLIT_PATTERN).findall
-            self.texts = PieceEncoder(self.piece_ids, keep=800_000)
+            self.texts = PieceEncoder(self.piece_ids)
             self.wide, known = len(self.tokens), self.ranks.get
             cuts = ((known(t[:i]), known(t[i:]), rank) for t, rank in self.ranks.items() for i in range(1, len(t)))
             self.pairs = {a * self.wide + b: rank for a, b, rank in cuts if a is not None and b is not None}

@@ -18,8 +18,6 @@ SPLIT_PATTERN = (
 )
 _WIDE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Longer pieces are encoded each time: they rarely repeat, and in text without spaces every line is one.
-LONGEST_KEPT = 32
 
 
 def ids_to_bytes(ids: list[int]) -> bytes:
@@ -28,34 +26,39 @@ def ids_to_bytes(ids: list[int]) -> bytes:
 
 
 class _Pieces(dict):
-    """Ids of pieces, encoded when first asked for; long ones are not remembered."""
+    """Ids of pieces, encoded when first asked for and remembered while they take less than ``keep`` bytes."""
 
-    def __init__(self, encode: Callable[[str], bytes], before: str):
+    def __init__(self, encode: Callable[[str], bytes], before: str, keep: int):
         super().__init__()
-        self.encode, self.before = encode, before
+        self.encode, self.before, self.keep, self.held = encode, before, keep, 0
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.encode(self.before + piece)
-        if len(piece) <= LONGEST_KEPT:
+        if self.held < self.keep:
             self[piece] = ids
+            self.held += 200 + 2 * len(piece) + len(ids)  # with what Python adds to each
         return ids
 
+    def make_room(self) -> None:
+        if self.held >= self.keep:
+            self.clear()
+            self.held = 0
+
 
 class PieceEncoder:
     """Turns whole texts into ids (little-endian unsigned 32-bit) with ``encode`` applied to pieces.
 
-    At most about ``keep`` pieces are remembered, then the memory starts afresh.
+    Pieces are remembered in about ``keep`` bytes; when these are used up, the memory starts afresh with the next text.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], keep: int = 400_000):
-        self.first, self.later, self.keep = _Pieces(encode, ""), _Pieces(encode, " "), keep
+    def __init__(self, encode: Callable[[str], bytes], keep: int = 150_000_000):
+        self.first, self.later = _Pieces(encode, "", keep // 4), _Pieces(encode, " ", keep - keep // 4)
 
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self.first) + len(self.later) > self.keep:
-            self.first.clear()
-            self.later.clear()
+        self.first.make_room()
+        self.later.make_room()
         if _WIDE_SPACE.search(text):
             return self._joined(_SINGLE_SPACE.split(text))
         return self.first["\n"].join([self._joined(line.split(" ")) for line in text.split("\n")])

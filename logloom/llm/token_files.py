@@ -54,7 +54,7 @@ class TokenizerPieces:
                 parts = (part.encode().decode("latin-1").translate(letters) for part in pretokens(piece))
                 return ids_to_bytes([token.id for part in parts for token in tokenize(part)])
 
-            self.texts = PieceEncoder(piece_ids, keep=800_000)
+            self.texts = PieceEncoder(piece_ids)
         return self.texts
 
 

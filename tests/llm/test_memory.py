@@ -21,11 +21,11 @@ def test_one_very_long_text_among_short_ones():
     assert peak < 60e6
 
 
-def test_texts_without_spaces_are_not_remembered():
-    encoder = PieceEncoder(lambda piece: piece.encode("utf-32-le"))
+def test_texts_without_spaces_take_bounded_memory():
+    encoder = PieceEncoder(lambda piece: piece.encode("utf-32-le"), keep=4_000_000)
     tracemalloc.start()
     for i in range(20_000):
         assert encoder.ids("".join(chr(0x4E00 + (i * j) % 9000) for j in range(200)) + "\n字").startswith(b"\0N")
     held = tracemalloc.get_traced_memory()[0]
     tracemalloc.stop()
-    assert held < 1e6
+    assert held < 5e6
