@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import materialize
+
+#: Seconds of a domain's history that are put in order together.
+HOUR_S = 3600
+
 #: Scheme, user part and port around the host of a URL.
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
@@ -35,7 +40,30 @@ def list_intervals(entries: DataFrame) -> DataFrame:
     return changes.withColumn("valid_to", following).where(F.col("label").isNotNull()).select("domain", "label", "valid_from", "valid_to")
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, capture_id: str = "capture_id", url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
+def _latest_intervals(asked: DataFrame, intervals: DataFrame, slot_s: int) -> DataFrame:
+    """``asked`` (host, domain, at) with ``entry``: the domain's interval that began last up to ``at``, or null."""
+    slot = lambda at: F.floor(F.unix_seconds(at) / slot_s).alias("slot")
+    questions = asked.select("domain", slot("at"), "at", "host")
+    entry = F.struct("valid_from", "valid_to", "label").alias("entry")
+    starts = intervals.select("domain", slot("valid_from"), F.col("valid_from").alias("at"), entry)
+    slots = questions.select("domain", "slot").unionByName(starts.select("domain", "slot", "entry"), allowMissingColumns=True)
+    slots = slots.groupBy("domain", "slot").agg(F.max("entry").alias("entry"))
+    earlier = Window.partitionBy("domain").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slots.select("domain", "slot", F.timestamp_seconds(F.col("slot") * slot_s).alias("at"), F.max("entry").over(earlier).alias("entry"))
+    events = questions.unionByName(starts.unionByName(carried), allowMissingColumns=True)
+    # Rows of the same time see each other, so an interval holds from its first moment on.
+    latest = F.max("entry").over(Window.partitionBy("domain", "slot").orderBy("at"))
+    return events.select("host", "domain", "at", latest.alias("entry")).where(F.col("host").isNotNull())
+
+
+def judge_captures(
+    captures: DataFrame,
+    entries: DataFrame,
+    capture_id: str = "capture_id",
+    url: str = "url",
+    fetched_at: str = "fetched_at",
+    slot_s: int = HOUR_S,
+) -> DataFrame:
     """One row per capture: its id, ``host``, ``listed`` and the ``domain``, ``label`` and
     ``valid_from`` of the entry that decided (null when none was active).
 
@@ -46,12 +74,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame, capture_id: str = "c
     asked = seen.where(F.col("host").isNotNull() & F.col("at").isNotNull()).select("host", "at").distinct()
     labels = F.split("host", r"\.")
     tails = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    asked = asked.select("host", "at", F.explode(tails).alias("tail"))
-    intervals = list_intervals(entries)
-    active = (F.col("tail") == F.col("domain")) & (F.col("at") >= F.col("valid_from"))
-    active &= F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to"))
-    judged = asked.join(intervals, active).groupBy("host", "at").agg(
-        F.max(F.struct(F.length("domain").alias("specific"), "domain", "label", "valid_from")).alias("entry")
+    intervals = materialize(list_intervals(entries), "list-intervals")
+    asked = asked.select("host", "at", F.explode(tails).alias("domain")).join(intervals, "domain", "left_semi")
+    active = F.col("entry.valid_to").isNull() | (F.col("at") < F.col("entry.valid_to"))
+    judged = _latest_intervals(asked, intervals, slot_s).where(F.col("entry").isNotNull() & active).groupBy("host", "at").agg(
+        F.max(F.struct(F.length("domain").alias("specific"), "domain", "entry.label", "entry.valid_from")).alias("entry")
     )
     return seen.join(judged, ["host", "at"], "left").select(
         F.col("capture").alias(capture_id),
