@@ -6,9 +6,10 @@ that is rarest in the corpus (for full containment the necessary prefix of the w
 rarity, has length one). Where that word occurs, the window can only start at one place; places
 that would reach over either end of the document are dropped, and the rest are compared word by word.
 
-The windows are the fixed side of the join. They are broadcast in blocks of at most
+The distinct windows are the fixed side of the join. They are broadcast in blocks of about
 ``block_rows`` rows, and each block is matched with the whole corpus, so a benchmark of any size
-fits. Documents are never shuffled: only the places that match are.
+fits, whatever its items have in common. Which items a window belongs to is looked up for the windows
+that were found. Documents are never shuffled: only the places that match are.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ BLOCK_ROWS = 200_000
 
 
 def item_windows(items: DataFrame, item_id: str, text: str, width: int) -> DataFrame:
-    """(item_id, offset, word, window): each distinct window of each item, once per word in it.
+    """(item_id, window): each distinct window of each item.
 
     An item with fewer than ``width`` words, but not none, is one window.
     """
@@ -34,8 +35,7 @@ def item_windows(items: DataFrame, item_id: str, text: str, width: int) -> DataF
     cut = cut.where(F.size("all") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - width + 1, F.lit(1)))
     windows = cut.select("item_id", "all", F.explode(starts).alias("start"))
-    windows = windows.select("item_id", F.slice("all", F.col("start"), F.lit(width)).alias("window")).distinct()
-    return windows.select("item_id", "window", F.posexplode("window").alias("offset", "word"))
+    return windows.select("item_id", F.slice("all", F.col("start"), F.lit(width)).alias("window")).distinct()
 
 
 def _in_blocks(rows: DataFrame, key: str, block_rows: int) -> list[DataFrame]:
@@ -52,16 +52,18 @@ def _tokens(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def rarest_words(documents: DataFrame, windows: DataFrame, text: str, block_rows: int) -> DataFrame:
-    """(item_id, window, offset, word): of each window, its word with the fewest occurrences in all documents."""
-    vocabulary = windows.select(F.col("word").alias("known"), F.xxhash64("word").alias("key")).distinct()
+    """(number, window, offset, word): of each of the ``windows`` (number, window), its word with the
+    fewest occurrences in all documents."""
+    parts = windows.select("number", "window", F.posexplode("window").alias("offset", "word"))
+    vocabulary = materialize(parts.select(F.xxhash64("word").alias("key")).distinct(), "window-words")
     tokens = documents.select(F.explode(words(F.col(text))).alias("token"))
     counts = reduce(DataFrame.unionByName, [
         tokens.join(part, F.xxhash64("token") == F.col("key")).groupBy("key").agg(F.count(F.lit(1)).alias("seen"))
         for part in _in_blocks(vocabulary, "key", block_rows)
     ])
-    ranked = windows.join(counts, F.xxhash64("word") == F.col("key"), "left")
+    ranked = parts.join(counts, F.xxhash64("word") == F.col("key"), "left")
     rarest = F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "word", "offset")).alias("rarest")
-    return ranked.groupBy("item_id", "window").agg(rarest).select("item_id", "window", "rarest.word", "rarest.offset")
+    return ranked.groupBy("number", "window").agg(rarest).select("number", "window", "rarest.word", "rarest.offset")
 
 
 def contamination(
@@ -80,20 +82,23 @@ def contamination(
     Null and wordless texts have no words and no hits; an item without words has no window. Repeated
     documents each get their row. Columns other than the four named are not read.
     """
-    windows = materialize(item_windows(items, item_id, item_text, width), "item-windows")
+    own = materialize(item_windows(items, item_id, item_text, width), "item-windows")
+    windows = materialize(own.select("window").distinct().withColumn("number", F.monotonically_increasing_id()), "windows")
     prefixes = materialize(rarest_words(documents, windows, text, block_rows), "window-prefixes")
-    prefixes = prefixes.select("item_id", "window", "offset", F.xxhash64("word").alias("key"))
+    prefixes = prefixes.select("number", "window", "offset", F.xxhash64("word").alias("key"))
     tokens, start, size = _tokens(documents, doc_id, text), F.col("place") - F.col("offset"), F.size("window")
     fits = (start >= 0) & (start + size <= F.size("all"))
     hits = reduce(DataFrame.unionByName, [
         tokens.join(part, (F.xxhash64("token") == F.col("key")) & fits)
         .where(F.slice("all", F.greatest(start, F.lit(0)) + 1, size) == F.col("window"))
-        .select("doc", "print", "item_id", start.alias("start"), (start + size).alias("end"))
-        for part in _in_blocks(prefixes, "key", block_rows)
+        .select("doc", "print", "number", F.struct(start.alias("start"), (start + size).alias("end")).alias("span"))
+        for part in _in_blocks(prefixes, "number", block_rows)
     ])
-    found = hits.groupBy("doc", "print").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("found_ids"),
+    hits = materialize(hits, "window-places")
+    owners = own.join(windows, "window").select("number", "item_id")
+    owned = hits.select("doc", "print", "number").distinct().join(owners, "number").select("doc", "print", "item_id")
+    found = hits.select("doc", "print", "span").unionByName(owned, allowMissingColumns=True).groupBy("doc", "print").agg(
+        F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("found_ids")
     ).select(F.col("doc").alias("hit_doc"), F.col("print").alias("hit_print"), _covered("spans").alias("hit"), "found_ids")
     sizes = documents.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("print"), F.size(words(F.col(text))).cast("long").alias("n_words"))
     same = F.col("doc").eqNullSafe(F.col("hit_doc")) & (F.col("print") == F.col("hit_print"))

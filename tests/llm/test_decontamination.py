@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from logloom.llm.decontamination import contamination, is_contaminated, remove_contaminated
+from pyspark.sql import functions as F
+
+from logloom.llm.decontamination import _in_blocks, contamination, is_contaminated, rarest_words, remove_contaminated
 
 from tests.llm import samples
 
@@ -63,3 +65,14 @@ def test_repeated_rows_and_empty_tables(spark):
     assert contamination(docs.limit(0), bench).count() == 0
     assert contamination(docs, bench.limit(0)).where("n_hit > 0").count() == 0
     assert remove_contaminated(docs, bench).columns == docs.columns
+
+
+def test_shared_sentence_is_split_over_blocks(spark):
+    shared = "the rarestword opens every question of this made up set"
+    items = [(i, f"item{i} {shared} number{i}") for i in range(60)]
+    windows = spark.createDataFrame([(i, split(text)) for i, text in items], "number long, window array<string>")
+    docs = samples.documents(spark, [shared, "the of this"] + ["item question number every opens made up set"] * 2)
+    prefixes = rarest_words(docs, windows.withColumn("window", F.slice("window", 2, 10)), "text", 1000)
+    assert {r.word for r in prefixes.collect()} == {"rarestword"}
+    sizes = [part.count() for part in _in_blocks(prefixes, "number", 10)]
+    assert sum(sizes) == 60 and max(sizes) < 25
