@@ -23,13 +23,14 @@ MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 
 
-def page_requests(lines: DataFrame) -> DataFrame:
+def page_requests(lines: DataFrame, **more: int) -> DataFrame:
     """``file, byte_offset, ip, url, bytes, at_ms`` of every line that parses and has a readable stamp.
 
-    ``at_ms`` is the stamp's wall-clock time in epoch milliseconds, taken as UTC.
+    ``at_ms`` is the stamp's wall-clock time in epoch milliseconds, taken as UTC. ``more`` names further text
+    columns and the token each comes from.
     """
-    fields = [("ip", "string"), ("stamp", "string"), ("url", "string"), ("bytes", "bigint")]
-    parsed = logs.parse_access_log(lines.select("file", "byte_offset", "line"), fields, logs.LOG_POSITIONS)
+    fields = [("ip", "string"), ("stamp", "string"), ("url", "string"), ("bytes", "bigint"), *((name, "string") for name in more)]
+    parsed = logs.parse_access_log(lines.select("file", "byte_offset", "line"), fields, [*logs.LOG_POSITIONS, *more.values()])
     # One-element explode: the time is read once, though it is both a column and a condition.
     timed = parsed.select("*", F.explode(F.array(F.unix_millis(stamp_time(F.col("stamp"))))).alias("at_ms"))
     return timed.where(F.col("at_ms").isNotNull()).drop("stamp")

@@ -13,6 +13,8 @@ from logloom.plans import people_jobs as P
 from logloom.plans import people_sql as PS
 from logloom.plans import roster_jobs as R
 from logloom.plans import roster_sql as RS
+from logloom.plans import site_jobs as S
+from logloom.plans import site_sql as SS
 from logloom.plans import text_jobs as T
 from logloom.plans import text_sql as TS
 from logloom.plans import visit_jobs as V
@@ -49,6 +51,11 @@ CASES = {
     "visit_sessions": (V.visit_sessions, VS.VISIT_SESSIONS, False),
     "visit_next_pages": (V.visit_next_pages, VS.VISIT_NEXT_PAGES, False),
     "visit_report_by_day": (V.visit_report_by_day, VS.VISIT_REPORT_BY_DAY, False),
+    "broken_links": (S.broken_links, SS.BROKEN_LINKS, False),
+    "request_peaks_by_ip": (S.request_peaks_by_ip, SS.REQUEST_PEAKS_BY_IP, False),
+    "page_funnel": (S.page_funnel, SS.PAGE_FUNNEL, False),
+    "linked_clients": (S.linked_clients, SS.LINKED_CLIENTS, False),
+    "bandwidth_billing_by_month": (S.bandwidth_billing_by_month, SS.BANDWIDTH_BILLING_BY_MONTH, False),
     "word_count": (T.word_count, TS.WORD_COUNT, False),
     "word_tokens": (T.word_tokens, TS.WORD_TOKENS, False),
     "word_pairs": (T.word_pairs, TS.WORD_PAIRS, False),
