@@ -10,6 +10,7 @@ a tree of text files instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,10 +186,16 @@ def traffic_export_rerun(spark: SparkSession, tables_dir: str, day: str = DEFAUL
     return traffic_table.read_traffic_table(spark, target)
 
 
-def upflow_merge(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """The traffic table after merging one day's totals into one cumulative row per IP."""
+def _catalog_table(spark: SparkSession, tables_dir: str) -> str:
+    """The name of a new catalog table that holds the rows of ``upflow``."""
     name = f"upflow_{run_dir(spark, 'm').rsplit('-', 1)[-1]}"
     traffic_table.create_traffic_catalog_table(spark, name, read_table(spark, tables_dir, "upflow"))
+    return name
+
+
+def upflow_merge(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The traffic table after merging one day's totals into one cumulative row per IP."""
+    name = _catalog_table(spark, tables_dir)
     totals = day_traffic(day_lines(spark, tables_dir, day))
     traffic_table.merge_totals(spark, name, totals)
     return spark.table(name)
@@ -332,6 +339,28 @@ def access_log_archive(spark: SparkSession, tables_dir: str, archive: str | None
     return log_archive.read_archive(spark, archive)
 
 
+def forget_clients(spark: SparkSession, archive: str, table: str, ips: Sequence[str]) -> None:
+    """Erase clients from the log ``archive`` and from catalog table ``table`` of exported totals.
+
+    The archive remembers them, so its later loads leave them out; exports do so by
+    :func:`log_archive.without_forgotten`. After a stop, run it again.
+    """
+    log_archive.forget_clients(spark, archive, ips)
+    traffic_table.erase_clients(spark, table, log_archive.forgotten_clients(spark, archive))
+
+
+def access_log_forget_clients(
+    spark: SparkSession, tables_dir: str, ips: Sequence[str] = ("192.168.77.10", "172.20.1.1")
+) -> DataFrame:
+    """``file, byte_offset, ip, date, url, upflow``: the archive of the whole log after the clients ``ips`` were erased
+    from it and from the traffic table, and the whole log was loaded again."""
+    archive, lines = run_dir(spark, "log-archive"), access_lines(spark, tables_dir)
+    log_archive.load_folders(lines, archive)
+    forget_clients(spark, archive, _catalog_table(spark, tables_dir), ips)
+    log_archive.load_folders(lines, archive)
+    return log_archive.read_archive(spark, archive)
+
+
 # --- totals over the whole log ------------------------------------------------------------
 
 

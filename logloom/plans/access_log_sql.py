@@ -134,6 +134,11 @@ SELECT file, min(byte_offset) AS byte_offset, any_value(ip) AS ip, any_value(dat
        any_value(upflow) AS upflow
 FROM parsed WHERE day <> '' GROUP BY file, line"""
 
+ACCESS_LOG_FORGET_CLIENTS = ACCESS_LOG_FIELDS + """
+SELECT file, min(byte_offset) AS byte_offset, any_value(ip) AS ip, any_value(date) AS date, any_value(url) AS url,
+       any_value(upflow) AS upflow
+FROM parsed WHERE day <> '' AND ip NOT IN ('192.168.77.10', '172.20.1.1') GROUP BY file, line"""
+
 UPFLOW_AUDIT = ACCESS_LOG_FIELDS + """,
 stored AS (SELECT ip, CAST(sum(sum) AS BIGINT) AS stored FROM upflow GROUP BY ip),
 logged AS (SELECT ip, CAST(sum(upflow) AS BIGINT) AS logged FROM parsed GROUP BY ip)

@@ -109,8 +109,25 @@ def merge_totals(spark: SparkSession, name: str, totals: DataFrame) -> str:
         .groupBy("ip")
         .agg(F.sum("sum").cast("bigint").alias("sum"))
     )
+    return _switch(spark, name, merged)
+
+
+def erase_clients(spark: SparkSession, name: str, clients: DataFrame) -> str | None:
+    """Take the rows of ``clients`` (a column ``ip``, exact texts) out of catalog table ``name``; all others stay as they are.
+
+    As with :func:`merge_totals` readers see the old table or the new one. Returns the new folder, or nothing if
+    the table holds none of these clients. The old folder is left to the storage's retention rule.
+    """
+    current = spark.table(name).select(*TABLE_COLUMNS)
+    if current.join(clients, "ip", "left_semi").isEmpty():
+        return None
+    return _switch(spark, name, current.join(clients, "ip", "left_anti"))
+
+
+def _switch(spark: SparkSession, name: str, rows: DataFrame) -> str:
+    """Write ``rows`` to a new folder, then point catalog table ``name`` at it."""
     location = run_dir(spark, "traffic-snapshot")
-    merged.write.parquet(location)
+    rows.write.parquet(location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
     return location

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
-from logloom.sinks import log_archive
+from logloom.plans.access_log_jobs import forget_clients
+from logloom.sinks import log_archive, traffic_table
 
 
 # Made-up log lines for these tests.
@@ -79,3 +83,59 @@ def test_a_stopped_load_is_not_read(spark, scratch, monkeypatch):
 
 def test_nothing_loaded(spark, scratch):
     assert _stored(spark, f"{scratch}/none") == []
+
+
+def _traffic(spark, rows):
+    name = f"traffic_{uuid.uuid4().hex}"
+    traffic_table.create_traffic_catalog_table(spark, name, spark.createDataFrame(rows, "ip string, sum bigint"))
+    return name
+
+
+def test_forgotten_clients_stay_away(spark, scratch):
+    table = _traffic(spark, [("1", 5), ("1", 5), ("10", 7), ("10", 7), ("2", 1)])
+    log_archive.load_folders(_table(spark), scratch)
+    forget_clients(spark, scratch, table, ["1", "1", "nobody"])
+    others = [row for row in STORED if row[2] != "1"]
+    assert _stored(spark, scratch) == others
+    assert sorted(map(tuple, spark.table(table).collect())) == [("10", 7), ("10", 7), ("2", 1)]
+    log_archive.load_folders(_table(spark), scratch)
+    assert _stored(spark, scratch) == others
+    totals = spark.createDataFrame([("1", 9), ("2", 9)], "ip string, sum bigint")
+    traffic_table.merge_totals(spark, table, log_archive.without_forgotten(totals, scratch))
+    assert sorted(map(tuple, spark.table(table).collect())) == [("10", 14), ("2", 10)]
+
+
+def test_no_file_in_use_holds_a_forgotten_client(spark, scratch):
+    for day in ("2021/11/20", "2021/11/21"):
+        log_archive.load_folders(_table(spark), scratch, [day])
+    log_archive.forget_clients(spark, scratch, ["2"])
+    unread = log_archive.unread_loads(spark, scratch)
+    assert len(unread) == 1  # the other day's load didn't hold the client
+    held = spark.read.parquet(f"{scratch}/rows").where("ip = '2'").select(F.concat(F.lit(f"{scratch}/rows/load="), "load"))
+    assert {row[0] for row in held.collect()} == set(unread)
+    log_archive.forget_clients(spark, scratch, ["2", "nobody"])
+    assert log_archive.unread_loads(spark, scratch) == unread
+
+
+def test_a_stopped_erasure_hides_its_clients_and_can_be_finished(spark, scratch, monkeypatch):
+    log_archive.load_folders(_table(spark), scratch)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(log_archive, "_store", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            log_archive.forget_clients(spark, scratch, ["1"])
+    others = [row for row in STORED if row[2] != "1"]
+    assert _stored(spark, scratch) == others
+    assert log_archive.unread_loads(spark, scratch) == []
+    log_archive.forget_clients(spark, scratch)
+    assert _stored(spark, scratch) == others
+    assert len(log_archive.unread_loads(spark, scratch)) == 1
+
+
+def test_forgetting_before_anything_is_loaded(spark, scratch):
+    log_archive.forget_clients(spark, scratch, ["1", "2", "3"])
+    log_archive.load_folders(_table(spark), scratch)
+    assert _stored(spark, scratch) == []

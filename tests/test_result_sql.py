@@ -46,6 +46,7 @@ CASES = {
     "distinct_ips_by_day": (A.distinct_ips_by_day, AS.DISTINCT_IPS_BY_DAY, False),
     "access_log_status_by_day": (A.access_log_status_by_day, AS.ACCESS_LOG_STATUS_BY_DAY, False),
     "access_log_archive": (A.access_log_archive, AS.ACCESS_LOG_ARCHIVE, False),
+    "access_log_forget_clients": (A.access_log_forget_clients, AS.ACCESS_LOG_FORGET_CLIENTS, False),
     "traffic_spikes": (A.traffic_spikes, AS.TRAFFIC_SPIKES, False),
     "upflow_audit": (A.upflow_audit, AS.UPFLOW_AUDIT, False),
     "visit_sessions": (V.visit_sessions, VS.VISIT_SESSIONS, False),
