@@ -59,6 +59,8 @@ class GatedModel:
             "word": normal(HIDDEN, words, scale=0.01),
             "word_bias": np.log((counts[:words] + 1) / in_class[class_of[:words]]).astype(np.float32),
         }
+        #: Sums of squared gradients, which set the size of the next steps.
+        self.steps = {name: np.full_like(values, 1e-2) for name, values in self.weights.items()}
 
     def _step(self, h, a):
         """The next state; ``a`` are the input weights of the tokens read."""
@@ -167,25 +169,24 @@ class GatedModel:
         grown["token"][met] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], starts)
         return grown, h
 
-    def train(self, texts: list[np.ndarray], lanes: int = 64, rate: float = 0.05, seen: dict | None = None) -> dict:
-        """One pass over ``texts`` by truncated backpropagation, with Adagrad steps.
-
-        Returns the sums that set the steps' size; given as ``seen``, they let the next texts go on from there.
-        """
-        seen, h = seen or {k: np.full_like(v, 1e-2) for k, v in self.weights.items()}, None
+    def train(self, texts: list[np.ndarray], lanes: int = 128, rate: float = 0.1) -> None:
+        """One pass over ``texts`` by truncated backpropagation, with Adagrad steps."""
+        h = None
         for tokens, owner, first in self._windows(texts, lanes) if texts else ():
             h = np.zeros((tokens.shape[1], HIDDEN), np.float32) if h is None else h[: tokens.shape[1]]
             grown, h = self.gradients(h, tokens, owner, first)
             for name, gradient in grown.items():
                 gradient /= max(tokens.shape[1], 8)
-                seen[name] += gradient * gradient
-                self.weights[name] -= rate * gradient / np.sqrt(seen[name])
-        return seen
+                self.steps[name] += gradient * gradient
+                self.weights[name] -= rate * gradient / np.sqrt(self.steps[name])
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([v.ravel() for v in self.weights.values()])
+        """All that training changes, in one row."""
+        return np.concatenate([v.ravel() for part in (self.weights, self.steps) for v in part.values()])
 
     def set_flat(self, values: np.ndarray) -> None:
-        ends = np.cumsum([v.size for v in self.weights.values()])
-        parts = np.split(values.astype(np.float32), ends[:-1])
-        self.weights = {k: part.reshape(v.shape) for (k, v), part in zip(self.weights.items(), parts)}
+        at = 0
+        for part in (self.weights, self.steps):
+            for name, old in part.items():
+                part[name] = values[at : at + old.size].astype(np.float32).reshape(old.shape)
+                at += old.size

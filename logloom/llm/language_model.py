@@ -1,8 +1,9 @@
 """Scoring texts with a recurrent language model learned from the corpus.
 
 ``learn`` counts every word of the training texts, then trains the gated model of ``gru.py`` on all of
-them: learners work through texts of their own and their weights are averaged. The model
-predicts frequent words directly. Of other words it predicts the last letter, and the word's share of all
+them, in rounds: learners work through texts of their own, their weights are averaged, and the next round,
+with twice as many learners, goes on from there. So a larger corpus gives a better model, in time that
+grows with the logarithm of its size if the cluster grows along. The model predicts frequent words directly. Of other words it predicts the last letter, and the word's share of all
 words with that ending comes from the counts, so every word of every text has a probability.
 
 Scoring never needs the whole vocabulary in one place. The commonest words travel with the model (their
@@ -11,6 +12,7 @@ number is fixed); all others are looked up by a join, where none of them can be
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,15 +25,17 @@ from pyspark.sql import functions as F
 
 from logloom.llm.gru import GatedModel
 from logloom.llm.workers import let_import, send
-from logloom.session import materialize
+from logloom.session import materialize, run_dir
 
 #: The end of a text, counted as a word; no word is a space.
 END = " "
 #: The most words that travel with the model, those it predicts directly, and the endings told apart.
 COMMON, FREQUENT, ENDINGS = 100_000, 1500, 30
 
-#: A learner with fewer tokens reads its texts again, up to 20 times; it holds about ``BATCH`` tokens at a time.
-ENOUGH, BATCH = 500_000, 2_000_000
+#: About so many texts, drawn at random, start the model off: one learner reads them ``PASSES`` times.
+FIRST, PASSES = 1000, 4
+#: Tokens that a learner holds at a time, and learners whose weights one task adds up.
+BATCH, TOGETHER = 2_000_000, 64
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -114,7 +118,7 @@ def _vocabulary(counts: DataFrame) -> LanguageModel:
     for word, own in zip(words[:frequent], n.tolist()):
         size[endings.get(word[-1], endings[""]) - frequent] -= own + (own > 0)  # these are predicted directly
     mass = np.cumsum(np.sqrt(n[:frequent] + 1.0))
-    classes = np.unique((mass / mass[-1] * 34).astype(int), return_inverse=True)[1]
+    classes = np.unique((mass / mass[-1] * 16).astype(int), return_inverse=True)[1]
     class_of = np.concatenate([classes, classes[-1] + 1 + np.arange(len(size))])
     kind = np.array([*range(frequent), *(endings.get(w[-1], endings[""]) for w in words[frequent:])], np.int32)
     network = GatedModel(class_of, frequent, np.concatenate([n[:frequent], size]))
@@ -124,42 +128,77 @@ def _vocabulary(counts: DataFrame) -> LanguageModel:
 def learn(documents: DataFrame, text: str = "text", per_learner: int = 4000) -> tuple[LanguageModel, DataFrame]:
     """The model and the counts (word, n) of all training ``documents``.
 
-    The network is trained on every text; ``per_learner`` of them go to each learner. Without any text every
-    word is equally unknown.
+    The network is trained on every text; about ``per_learner`` of them go to each learner after the first. Without
+    any text every word is equally unknown.
     """
     counts = word_counts(documents, text)
     model = _vocabulary(counts)
     texts = int(model.counts[0])  # each has one end
-    shared = send(documents.sparkSession, model)
+    if texts:
+        rounds = _dealt(documents.select(F.col(text).alias("text")), model, texts, per_learner)
+        sizes = {row["round"]: row["count"] for row in rounds.groupBy("round").count().collect()}
+        first = min(sizes)
+
+        def one(number: int) -> int:
+            own, learners = rounds.where(F.col("round") == number).select("kinds"), max(1, round(sizes[number] / per_learner))
+            return _train(own, model.network, learners, lanes=32 if number == first else 128)
+
+        for _ in range(PASSES - 1):
+            one(first)
+        model.trained = sum(one(number) for number in sorted(sizes))
+    return model, counts
+
+
+def _dealt(texts: DataFrame, model: LanguageModel, n: int, per_learner: int) -> DataFrame:
+    """(kinds, round): every text as tokens for the network, filed by a round drawn at random.
+
+    Round 0 gets about ``FIRST`` texts, round 1 ``per_learner``, and every other one twice as many as the one before.
+    """
+    shared = send(texts.sparkSession, model)
+
+    @F.pandas_udf("array<short>")
+    def kinds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([shared.value.encode(value)[0].astype(np.int16) for value in batch], dtype=object)
+
+    place = F.rand(7) * n - FIRST
+    number = F.when(place < 0, 0).otherwise(F.floor(F.log2(place / per_learner + 1)) + 1).cast("int")
+    path = run_dir(texts.sparkSession, "training-tokens")
+    texts.select(kinds("text").alias("kinds"), number.alias("round")).write.partitionBy("round").parquet(path)
+    return texts.sparkSession.read.schema("kinds array<short>, round int").parquet(path)
+
+
+def _train(texts: DataFrame, network: GatedModel, learners: int, lanes: int) -> int:
+    """Let each learner go on from ``network`` with its share of ``texts``, and give it their average; returns the tokens read."""
+    shared = send(texts.sparkSession, network)
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        network = shared.value.network
-        start, steps, seen = network.flat(), None, 0
-        own, held = [], 0
-        for value in (value for batch in batches for value in batch["text"]):
-            own.append(shared.value.encode(value)[0])
-            held += len(own[-1])
+    def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, held, seen, learner = [], 0, 0, copy.deepcopy(shared.value)
+        for value in (value for batch in batches for value in batch["kinds"]):
+            own.append(value)
+            held += len(value)
             if held >= BATCH:
-                steps = network.train(own, seen=steps)
+                learner.train(own, lanes)
                 own, held, seen = [], 0, seen + held
-        if seen and held:
-            network.train(own, seen=steps)
-        elif held:
-            for _ in range(min(20, max(1, ENOUGH // held))):
-                network.train(own)
+        learner.train(own, lanes)
         if seen + held:
-            yield pd.DataFrame({"weights": [network.flat()], "seen": [seen + held]})
-        network.set_flat(start)  # a worker may serve several learners
-
-    dealt = documents.select(F.col(text).alias("text")).repartition(max(1, round(texts / per_learner)))
-    learned = dealt.mapInPandas(train, "weights array<float>, seen long")
-    learned = learned.select("seen", F.posexplode("weights").alias("at", "weight")).groupBy("at")
-    mean = F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")
-    weights = learned.agg(mean.alias("weight"), F.sum("seen").alias("seen")).orderBy("at").toPandas()
-    if len(weights):
-        model.trained = int(weights["seen"][0])
-        model.network.set_flat(weights["weight"].to_numpy())
-    return model, counts
+            yield pd.DataFrame({"learned": [learner.flat().tobytes()], "seen": [seen + held]})
+
+    def averaged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, seen = 0.0, 0
+        for batch in batches:
+            for values, own in zip(batch["learned"], batch["seen"]):
+                total, seen = total + np.frombuffer(values, np.float32) * float(own), seen + own
+        if seen:
+            yield pd.DataFrame({"learned": [(total / seen).astype(np.float32).tobytes()], "seen": [seen]})
+
+    rows = texts.repartition(learners).mapInPandas(learned, "learned binary, seen long")
+    while learners > 1:
+        learners = -(-learners // TOGETHER)
+        rows = rows.repartition(learners).mapInPandas(averaged, "learned binary, seen long")
+    result = rows.first()
+    network.set_flat(np.frombuffer(result.learned, np.float32))
+    return result.seen
 
 
 def score(documents: DataFrame, model: LanguageModel, counts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
