@@ -143,7 +143,8 @@ class BytePairCoder:
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """``documents`` with the column ``ids``: the text's token ids as little-endian unsigned 32-bit integers.
 
-    Strings of special tokens are ordinary text. Null and empty texts have no ids.
+    Strings of special tokens are ordinary text. Null and empty texts have no ids. An existing column of that name
+    is replaced.
     """
     coder = send(documents.sparkSession, BytePairCoder(ranks))
 
@@ -157,7 +158,10 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text: str = "tex
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """``encoded`` with the column ``decoded``: the UTF-8 bytes that its ids stand for; null ids count as none."""
+    """``encoded`` with the column ``decoded``: the UTF-8 bytes that its ids stand for; null ids count as none.
+
+    An existing column of that name is replaced.
+    """
     coder = send(encoded.sparkSession, BytePairCoder(ranks))
 
     @F.pandas_udf("binary")

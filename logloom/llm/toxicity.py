@@ -158,7 +158,10 @@ def train(documents: DataFrame, labels: DataFrame, max_toxic: int = 600, max_ord
 
 
 def with_toxicity(documents: DataFrame, judge: CompressionJudge, text: str = "text", score: str = "score") -> DataFrame:
-    """``documents`` with a toxicity score; null and empty texts are judged as texts without words."""
+    """``documents`` with the column ``score``; null and empty texts are judged as texts without words.
+
+    An existing column of that name is replaced.
+    """
     shared = send(documents.sparkSession, judge)
 
     @F.pandas_udf("double")

@@ -51,3 +51,10 @@ def test_texts_and_back(spark, coders):
         assert ids_of(row.ids) == library.encode_ordinary(row.text or "")
         assert bytes(row.decoded).decode() == (row.text or "")
     assert encode_texts(docs.limit(0), ranks).count() == 0
+
+
+def test_existing_columns_of_these_names_are_replaced(spark, coders):
+    docs = samples.documents(spark, ["a b", None], extra="ids").selectExpr("*", "1 AS decoded")
+    encoded = decode_ids(encode_texts(docs, coders[2]), coders[2])
+    assert encoded.columns == ["doc_id", "text", "ids", "decoded"]
+    assert [bytes(r.decoded) for r in encoded.orderBy("doc_id").collect()] == [b"a b", b""]

@@ -30,3 +30,10 @@ def test_held_out_accuracy(spark):
     assert all(scores[i] < 0.7 for i in range(len(texts), len(texts) + 4))
     nothing = with_toxicity(docs, train(docs, labels.limit(0)))
     assert nothing.where("score > 0").count() == 0
+
+
+def test_an_existing_column_of_that_name_is_replaced(spark):
+    docs = samples.documents(spark, ["a b", None], extra="score")
+    scored = with_toxicity(docs, train(docs, spark.createDataFrame([], "doc_id long, toxic int")))
+    assert scored.columns == ["doc_id", "text", "score"]
+    assert [r.score for r in scored.collect()] == [0, 0]
