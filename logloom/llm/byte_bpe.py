@@ -16,13 +16,12 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-import regex
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.pieces import SPLIT_PATTERN, PieceEncoder, ids_to_bytes
+from logloom.llm.pieces import Memory, PieceEncoder, ids_to_bytes, pretokens
 from logloom.llm.workers import send
 
 
@@ -79,38 +78,43 @@ class PerfectHash:
 
 
 class BytePairCoder:
-    """Encodes and decodes with one vocabulary; every single byte must be an entry."""
+    """Encodes with one vocabulary; every single byte must be an entry."""
+
+    #: Bytes that remembered pieces of text, and the pre-tokens merged for them, may take in a worker.
+    PIECES, PRETOKENS = 40_000_000, 80_000_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.whole = PerfectHash(list(ranks))
         self.slot_ids = [np.uint32(ranks[key]).tobytes() for key in self.whole.keys]
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
         self.byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self.pretokens = None
+        self.texts = None
 
     def __getstate__(self):
-        return self.__dict__ | {"pretokens": None, "texts": None, "pairs": None}
+        return self.__dict__ | {"merged": None, "texts": None, "pairs": None}
 
     def prepared(self) -> BytePairCoder:
         """This coder with its piece memory, which stays with the Python worker and is never sent."""
-        if self.pretokens is None:
-            self.pretokens = regex.compile(SPLIT_PATTERN).findall
-            self.texts = PieceEncoder(self.piece_ids)
-            self.wide, known = len(self.tokens), self.ranks.get
+        if self.texts is None:
+            self.merged = Memory(self.pretoken_ids, "", self.PRETOKENS)
+            self.texts = PieceEncoder(self.piece_ids, self.PIECES)
+            self.wide, known = max(self.ranks.values()) + 1, self.ranks.get
             cuts = ((known(t[:i]), known(t[i:]), rank) for t, rank in self.ranks.items() for i in range(1, len(t)))
             self.pairs = {a * self.wide + b: rank for a, b, rank in cuts if a is not None and b is not None}
         return self
 
+    def forget(self) -> None:
+        """Drop what is remembered, for workers are kept when their task is over."""
+        self.merged = self.texts = self.pairs = None
+
     def piece_ids(self, piece: str) -> bytes:
-        out = []
-        for pretoken in self.pretokens(piece):
-            token = pretoken.encode()
-            slot = self.whole.slot(token)
-            out.append(self.slot_ids[slot] if slot >= 0 else ids_to_bytes(self.merge(token)))
-        return b"".join(out)
+        self.merged.make_room()
+        return b"".join(map(self.merged.__getitem__, pretokens(piece)))
+
+    def pretoken_ids(self, pretoken: str) -> bytes:
+        token = pretoken.encode()
+        slot = self.whole.slot(token)
+        return self.slot_ids[slot] if slot >= 0 else ids_to_bytes(self.merge(token))
 
     def merge(self, token: bytes) -> list[int]:
         """Ids of a pre-token that is no vocabulary entry."""
@@ -136,8 +140,21 @@ class BytePairCoder:
                 heapq.heappush(heap, joined << 32 | h)
         return [i for i in ids if i >= 0]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def token_table(ranks: dict[bytes, int]) -> pa.BinaryArray:
+    """The bytes of every token, by rank."""
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
+
+
+def spelled_out(ids: bytes, tokens: pa.BinaryArray) -> bytes:
+    """The bytes that ``ids`` stand for."""
+    if not ids:
+        return b""
+    _, ends, data = tokens.take(pa.array(np.frombuffer(ids, "<u4"))).buffers()
+    return data[: np.frombuffer(ends, "<i4")[len(ids) // 4]].to_pybytes()
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
@@ -148,11 +165,12 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text: str = "tex
     """
     coder = send(documents.sparkSession, BytePairCoder(ranks))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts = coder.value.prepared().texts
         for batch in batches:
-            yield pd.Series([texts.ids(text) for text in batch], dtype=object)
+            yield pa.array((texts.ids(text.as_py()) for text in batch), pa.binary(), size=len(batch))
+        coder.value.forget()
 
     return documents.withColumn(ids, encode(F.col(text)))
 
@@ -162,11 +180,11 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", de
 
     An existing column of that name is replaced.
     """
-    coder = send(encoded.sparkSession, BytePairCoder(ranks))
+    tokens = send(encoded.sparkSession, token_table(ranks))
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series([coder.value.decode(value or b"") for value in batch], dtype=object)
+            yield pa.array((spelled_out(value.as_py(), tokens.value) for value in batch), pa.binary(), size=len(batch))
 
     return encoded.withColumn(decoded, decode(F.col(ids)))

@@ -8,24 +8,38 @@ sides, and the ids of the text are the ids of its pieces in a row. Most pieces o
 from __future__ import annotations
 
 import re
-import struct
+import sys
+from array import array
 from collections.abc import Callable
 
+import regex
+
 #: How byte-level vocabularies cut a text before merging, with the white space of Unicode.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+_SPLIT = regex.compile(SPLIT_PATTERN).findall
+#: The same for ASCII, where Python's own expressions are faster.
+_SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII).findall
 _WIDE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def ids_to_bytes(ids: list[int]) -> bytes:
     """Little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
+def pretokens(piece: str) -> list[str]:
+    """The parts of a piece that are merged by themselves."""
+    return _SPLIT_ASCII(piece) if piece.isascii() else _SPLIT(piece)
 
 
-class _Pieces(dict):
+class Memory(dict):
     """Ids of pieces, encoded when first asked for and remembered while they take less than ``keep`` bytes."""
 
     def __init__(self, encode: Callable[[str], bytes], before: str, keep: int):
@@ -52,7 +66,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[str], bytes], keep: int = 150_000_000):
-        self.first, self.later = _Pieces(encode, "", keep // 4), _Pieces(encode, " ", keep - keep // 4)
+        self.first, self.later = Memory(encode, "", keep // 4), Memory(encode, " ", keep - keep // 4)
 
     def ids(self, text: str | None) -> bytes:
         if not text:

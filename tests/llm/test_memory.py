@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 
+from logloom.llm.byte_bpe import BytePairCoder
 from logloom.llm.gru import GatedModel
 from logloom.llm.pieces import PieceEncoder
 
@@ -29,3 +30,15 @@ def test_texts_without_spaces_take_bounded_memory():
     held = tracemalloc.get_traced_memory()[0]
     tracemalloc.stop()
     assert held < 5e6
+
+
+def test_a_finished_task_leaves_no_remembered_pieces():
+    coder = BytePairCoder({bytes([byte]): byte for byte in range(256)})
+    tracemalloc.start()
+    assert len(coder.prepared().texts.ids(" ".join(map(str, range(50_000))))) == 4 * 288_889
+    full = tracemalloc.get_traced_memory()[0]
+    coder.forget()
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert full > 5e6 and held < 1e6
+    assert coder.prepared().texts.ids("a b") == b"a\0\0\0 \0\0\0b\0\0\0"
