@@ -19,14 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logloom.llm.files import new_file, open_file
-from logloom.llm.pieces import SPLIT_PATTERN, PieceEncoder, ids_to_bytes
+from logloom.llm.pieces import PieceEncoder, ids_to_bytes, pretokens
 from logloom.llm.workers import let_import, send
 from logloom.session import materialize, run_dir
 
@@ -48,10 +47,13 @@ class TokenizerPieces:
     def prepared(self) -> PieceEncoder:
         if self.texts is None:
             tokenize = Tokenizer.from_str(self.description).model.tokenize
-            pretokens, letters = regex.compile(SPLIT_PATTERN).findall, _byte_letters()
+            letters = _byte_letters()
 
             def piece_ids(piece: str) -> bytes:
-                parts = (part.encode().decode("latin-1").translate(letters) for part in pretokens(piece))
+                if piece.isascii() and piece.isprintable():  # of these bytes only the space is written otherwise
+                    parts = [part.replace(" ", letters[32]) for part in pretokens(piece)]
+                else:
+                    parts = [part.encode().decode("latin-1").translate(letters) for part in pretokens(piece)]
                 return ids_to_bytes([token.id for part in parts for token in tokenize(part)])
 
             self.texts = PieceEncoder(piece_ids)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from logloom.llm import pieces
 from logloom.llm.token_files import library_tokenizer, pack_block, read_blocks, read_token_files, write_token_files
 
 from tests.llm import samples
@@ -28,6 +29,12 @@ def test_blocks(tmp_path):
         assert list(read_blocks(stream)) == [([None, -1, 2**60, 3, 3, 4], ids), ([9], [b""])]
 
 
+def test_ascii_is_split_like_other_text():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices([*map(chr, range(128)), "'ll", " a", "1", "\n", " "], k=12)) for _ in range(20_000)]
+    assert all(pieces._SPLIT_ASCII(text) == pieces._SPLIT(text) == pieces.pretokens(text) for text in texts)
+
+
 def test_equals_library(spark, description):
     rng = random.Random(6)
     texts = [*samples.ODD_TEXTS, "<|endoftext|> it's  a\n  b ", *(samples.prose(rng, 150) for _ in range(30))]
