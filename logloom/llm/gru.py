@@ -26,16 +26,14 @@ def deal_lanes(lengths: list[int], lanes: int) -> list[list[int]]:
     return dealt
 
 
-def _sigmoid(x):
-    return 1 / (1 + np.exp(-x))
-
-
-def _softmax(scores, place, columns):
-    """Of each column the log of the share at ``place``, and all shares less one there; ``scores`` is used up."""
+def _softmax(scores, place, columns, all_shares):
+    """Of each column the log of the share at ``place``, and if asked for, all shares less one there; ``scores`` is used up."""
     scores -= scores.max(axis=0)
     logs = scores[place, columns]
     shares = np.exp(scores, out=scores)
     total = shares.sum(axis=0)
+    if not all_shares:
+        return logs - np.log(total), None
     shares /= total
     shares[place, columns] -= 1
     return logs - np.log(total), shares
@@ -62,13 +60,29 @@ class GatedModel:
         #: Sums of squared gradients, which set the size of the next steps.
         self.steps = {name: np.full_like(values, 1e-2) for name, values in self.weights.items()}
 
-    def _step(self, h, a):
-        """The next state; ``a`` are the input weights of the tokens read."""
-        u = h @ self.weights["state"]
-        gates = _sigmoid(a[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
-        z, r, u = gates[:, :HIDDEN], gates[:, HIDDEN:], u[:, 2 * HIDDEN :]
-        n = np.tanh(a[:, 2 * HIDDEN :] + r * u)
-        return n + z * (h - n), (z, r, n, u)
+    def _read(self, h, tokens, first):
+        """The states before each step of a window, what its gates did, and the state at its end.
+
+        Lanes are columns here, so that each gate's values for all lanes lie side by side.
+        """
+        read, across = self.weights["token"][tokens].transpose(0, 2, 1), np.ascontiguousarray(self.weights["state"].T)
+        states, news, recurrent = np.empty((3, STEPS, HIDDEN, tokens.shape[1]), read.dtype)
+        gates, goes_on, h = np.ascontiguousarray(read[:, : 2 * HIDDEN]), ~first, h.T
+        for t in range(STEPS):
+            gate, new, state = gates[t], news[t], np.multiply(h, goes_on[t], out=states[t])
+            u = across @ state
+            gate += u[: 2 * HIDDEN]
+            np.exp(np.negative(gate, out=gate), out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            recurrent[t] = u[2 * HIDDEN :]
+            np.multiply(gate[HIDDEN:], recurrent[t], out=new)
+            new += read[t, 2 * HIDDEN :]
+            np.tanh(new, out=new)
+            h = state - new
+            h *= gate[:HIDDEN]
+            h += new
+        return states, (gates[:, :HIDDEN], gates[:, HIDDEN:], news, recurrent), h.T
 
     def _output(self, h, token, gradients=None):
         """Log-probability of each token after state ``h``; with ``gradients``, also d(-sum)/dh.
@@ -79,7 +93,7 @@ class GatedModel:
         order = np.argsort(kind, kind="stable")
         token, kind, h = token[order], kind[order], h[order]
         columns, across = np.arange(len(h)), np.ascontiguousarray(h.T)
-        logs, shares = _softmax(w["class"].T @ across + w["class_bias"][:, None], kind, columns)
+        logs, shares = _softmax(w["class"].T @ across + w["class_bias"][:, None], kind, columns, gradients is not None)
         if gradients is not None:
             back = shares.T @ w["class"].T
             gradients["class"] += across @ shares.T
@@ -90,7 +104,7 @@ class GatedModel:
             if start == end or high - low < 2:
                 continue
             scores = w["word"][:, low:high].T @ across[:, start:end] + w["word_bias"][low:high, None]
-            own, shares = _softmax(scores, token[start:end] - low, columns[: end - start])
+            own, shares = _softmax(scores, token[start:end] - low, columns[: end - start], gradients is not None)
             logs[start:end] += own
             if gradients is not None:
                 back[start:end] += shares.T @ w["word"][:, low:high].T
@@ -130,40 +144,34 @@ class GatedModel:
         h = None
         for tokens, owner, first in self._windows(texts, lanes) if texts else ():
             h = np.zeros((tokens.shape[1], HIDDEN), np.float32) if h is None else h[: tokens.shape[1]]
-            states, read = np.empty((*tokens.shape, HIDDEN), np.float32), self.weights["token"][tokens]
-            for t in range(STEPS):
-                h[first[t]] = 0
-                states[t] = h
-                h, _ = self._step(h, read[t])
+            states, _, h = self._read(h, tokens, first)
             real = owner >= 0
-            found, _ = self._output(states[real], tokens[real])
+            found, _ = self._output(states.transpose(0, 2, 1)[real], tokens[real])
             total += np.bincount(owner[real], found, len(texts))
         return total
 
     def gradients(self, h, tokens, owner, first):
         """Gradients of a window's -log-probability, cut off at its start, and the state at its end."""
         w, grown = self.weights, {k: np.zeros_like(v) for k, v in self.weights.items()}
-        states, kept, read = np.empty((*tokens.shape, HIDDEN), np.float32), [], w["token"][tokens]
-        goes_on = (~first[:, :, None]).astype(np.float32)
-        for t in range(STEPS):
-            states[t] = h = h * goes_on[t]
-            h, parts = self._step(h, read[t])
-            kept.append(parts)
-        real, out = owner >= 0, np.zeros_like(states)
-        out[real] = self._output(states[real], tokens[real], grown)[1]
-        back, from_state = np.zeros_like(h), np.ascontiguousarray(w["state"].T)
-        inputs, recurrent = np.empty((2, *tokens.shape, 3 * HIDDEN), np.float32)
+        states, (z, r, n, u), h = self._read(h, tokens, first)
+        real, out = owner >= 0, np.zeros((*tokens.shape, HIDDEN), states.dtype)
+        out[real] = self._output(states.transpose(0, 2, 1)[real], tokens[real], grown)[1]
+        out, goes_on = np.ascontiguousarray(out.transpose(0, 2, 1)), ~first
+        # What a change of the next state means for the sums in the gates: first as factors, then times that change.
+        new = (1 - z) * (1 - n * n)
+        sums = np.stack([(states - n) * z * (1 - z), new * u * r * (1 - r), new * r], axis=1)
+        back = np.zeros_like(out[0])
         for t in reversed(range(STEPS)):
-            (z, r, n, u), du = kept[t], recurrent[t]
-            through = back * z
-            dn = (back - through) * (1 - n * n)
-            du[:, :HIDDEN] = (states[t] - n) * through * (1 - z)
-            du[:, 2 * HIDDEN :] = dr = dn * r
-            du[:, HIDDEN : 2 * HIDDEN] = dr * u * (1 - r)
-            inputs[t, :, 2 * HIDDEN :] = dn
-            back = (through + du @ from_state + out[t]) * goes_on[t]
-        inputs[:, :, : 2 * HIDDEN] = recurrent[:, :, : 2 * HIDDEN]
-        grown["state"] += states.reshape(-1, HIDDEN).T @ recurrent.reshape(-1, 3 * HIDDEN)
+            sums[t] *= back
+            new[t] *= back
+            back *= z[t]
+            back += w["state"] @ sums[t].reshape(3 * HIDDEN, -1)
+            back += out[t]
+            back *= goes_on[t]
+        recurrent = sums.reshape(STEPS, 3 * HIDDEN, -1)
+        grown["state"] += (states @ recurrent.transpose(0, 2, 1)).sum(axis=0)
+        recurrent[:, 2 * HIDDEN :] = new  # the input's part is not gated
+        inputs = recurrent.transpose(0, 2, 1)
         order = np.argsort(tokens, axis=None, kind="stable")
         met, starts = np.unique(tokens.ravel()[order], return_index=True)
         grown["token"][met] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], starts)

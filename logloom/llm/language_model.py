@@ -81,7 +81,7 @@ class LanguageModel:
         words = tokens(text)
         places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
         kinds, other = self.kind[places], np.flatnonzero(places < 0)
-        rare = [words[i].decode() for i in other.tolist()]
+        rare = b" ".join([words[i] for i in other.tolist()]).decode().split(" ") if len(other) else []
         kinds[other] = [self.endings.get(word[-1], self.endings[""]) for word in rare]
         return kinds, places[places >= 0], rare
 
@@ -150,22 +150,22 @@ def learn(documents: DataFrame, text: str = "text", per_learner: int = 4000) ->
 
 
 def _dealt(texts: DataFrame, model: LanguageModel, n: int, per_learner: int) -> DataFrame:
-    """(kinds, round): every text as tokens for the network, filed by a round drawn at random.
+    """(kinds, round): every text as tokens for the network (16-bit integers), filed by a round drawn at random.
 
     Round 0 gets about ``FIRST`` texts, round 1 ``per_learner``, and every other one twice as many as the one before.
     """
     shared = send(texts.sparkSession, model)
 
-    @F.pandas_udf("array<short>")
+    @F.pandas_udf("binary")
     def kinds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([shared.value.encode(value)[0].astype(np.int16) for value in batch], dtype=object)
+            yield pd.Series([shared.value.encode(value)[0].astype(np.int16).tobytes() for value in batch], dtype=object)
 
     place = F.rand(7) * n - FIRST
     number = F.when(place < 0, 0).otherwise(F.floor(F.log2(place / per_learner + 1)) + 1).cast("int")
     path = run_dir(texts.sparkSession, "training-tokens")
     texts.select(kinds("text").alias("kinds"), number.alias("round")).write.partitionBy("round").parquet(path)
-    return texts.sparkSession.read.schema("kinds array<short>, round int").parquet(path)
+    return texts.sparkSession.read.schema("kinds binary, round int").parquet(path)
 
 
 def _train(texts: DataFrame, network: GatedModel, learners: int, lanes: int) -> int:
@@ -175,8 +175,8 @@ def _train(texts: DataFrame, network: GatedModel, learners: int, lanes: int) ->
     def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, held, seen, learner = [], 0, 0, copy.deepcopy(shared.value)
         for value in (value for batch in batches for value in batch["kinds"]):
-            own.append(value)
-            held += len(value)
+            own.append(np.frombuffer(value, np.int16))
+            held += len(own[-1])
             if held >= BATCH:
                 learner.train(own, lanes)
                 own, held, seen = [], 0, seen + held
